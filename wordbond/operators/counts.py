@@ -99,7 +99,7 @@ def count_grouping_sets(pairs: DataFrame) -> DataFrame:
         "decade",
         "w1",
         "w2",
-    ).agg(F.sum("c12").cast("bigint").alias("total"), F.grouping_id("w1", "w2").alias("_gid"))
+    ).agg(F.sum("c12").cast("bigint").alias("total"), F.grouping_id().alias("_gid"))
     level = (
         F.when(F.col("_gid") == 0, F.lit("W1W2"))
         .when(F.col("_gid") == 1, F.lit("W1"))

@@ -44,12 +44,14 @@ def filter_collocations(
     return shares.where(absolute_test(low) | relative_test(rel)).select(*COLLOCATION_COLUMNS)
 
 
-REPORT_ORDER = [
-    F.col("decade").asc(),
-    order_score(F.col("npmi")).desc(),
-    F.col("w1").asc(),
-    F.col("w2").asc(),
-]
+def report_order() -> list[F.Column]:
+    """Decade ascending, score rounded to 9 decimals descending, then the words."""
+    return [
+        F.col("decade").asc(),
+        order_score(F.col("npmi")).desc(),
+        F.col("w1").asc(),
+        F.col("w2").asc(),
+    ]
 
 
 def order_collocations(collocations: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def order_collocations(collocations: DataFrame) -> DataFrame:
     then the words by code point; ties are all kept. The rank is computed with a
     range-partitioned sort and per-partition offsets, never in a single task.
     """
-    return global_position(collocations, ["corpus"], REPORT_ORDER)
+    return global_position(collocations, ["corpus"], report_order())
 
 
 def report_line() -> F.Column:

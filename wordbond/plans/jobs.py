@@ -212,7 +212,7 @@ def request_reports(spark: SparkSession, requests: DataFrame, scores_path: str,
     Returns ``request_id, corpus, decade, w1, w2, npmi``.
     """
     from wordbond.operators.requests import BROADCAST_REQUESTS, run_request_validation
-    from wordbond.operators.selection import REPORT_ORDER, report_line
+    from wordbond.operators.selection import report_line, report_order
 
     checked = run_request_validation(requests)
     checked.where(~F.col("valid")).write.mode("errorifexists").parquet(f"{out_dir}/invalid")
@@ -225,7 +225,7 @@ def request_reports(spark: SparkSession, requests: DataFrame, scores_path: str,
     selected.write.mode("errorifexists").partitionBy("request_id").parquet(f"{out_dir}/selected")
     stored = spark.read.parquet(f"{out_dir}/selected").select("request_id", *COLLOCATION_COLUMNS)
     (
-        stored.orderBy(F.col("request_id"), *REPORT_ORDER)
+        stored.orderBy(F.col("request_id"), *report_order())
         .select("request_id", report_line().alias("value"))
         .write.mode("errorifexists")
         .partitionBy("request_id")

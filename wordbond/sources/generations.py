@@ -1,16 +1,18 @@
 """Tables that change by decade: each update adds a generation, nothing is rewritten.
 
-Layout under a table root::
+Layout under a state root, for any number of tables updated together::
 
-    data/gen=<g>/corpus=<c>/decade=<d>/part-*.parquet   rows of the touched decades
-    touched/gen=<g>/part-*.parquet                      (corpus, decade) replaced by g
-    commits/gen=<g>/part-*.json                         written last: g is visible
+    <table>/gen=<g>/corpus=<c>/decade=<d>/part-*.parquet   rows of the touched decades
+    touched/gen=<g>/part-*.parquet                         (corpus, decade) replaced by g
+    commits/gen=<g>/part-*.json                            written last: g is visible
 
 A reader takes, for every decade, the rows of the newest committed generation
-that touched it. An update therefore replaces exactly the decades it touches
-(a touched decade may become empty) and leaves every other decade's files as
-they are. A generation whose writer stopped before its commit marker is never
-read, so a restarted update simply writes a new generation.
+that touched it. An update therefore replaces exactly the decades it touches (a
+touched decade may become empty) and leaves every other decade's files as they
+are. A generation whose writer stopped before its commit marker is never read,
+so a restarted update simply writes a new generation. Tables that only grow
+(such as a ledger of applied records) are read as the union of all committed
+generations instead.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ DECADE = ["corpus", "decade"]
 
 
 def committed_generations(spark: SparkSession, root: str) -> list[int]:
-    """Committed generation numbers of the table at ``root`` (empty if none)."""
+    """Committed generation numbers under ``root`` (empty if none)."""
     try:
         rows = spark.read.schema("gen int").json(f"{root}/commits").select("gen").distinct().collect()
     except AnalysisException:
@@ -32,47 +34,66 @@ def committed_generations(spark: SparkSession, root: str) -> list[int]:
     return sorted(r["gen"] for r in rows if r["gen"] is not None)
 
 
-def write_generation(rows: DataFrame, touched: DataFrame, root: str) -> int:
-    """Add a generation holding ``rows`` for the decades listed in ``touched``.
+def write_generation(root: str, touched: DataFrame, by_decade: dict[str, DataFrame], growing: dict[str, DataFrame] | None = None) -> int:
+    """Add one generation: ``by_decade`` tables replace the ``touched`` decades.
 
-    ``rows`` must have ``corpus`` and ``decade`` columns; ``touched`` lists the
-    ``(corpus, decade)`` the generation replaces, including ones left empty.
+    ``touched`` lists the ``(corpus, decade)`` the generation replaces,
+    including ones left empty. ``growing`` tables are appended as they are.
+    Everything becomes visible at once when the commit marker is written.
     Returns the new generation number.
     """
-    spark = rows.sparkSession
+    spark = touched.sparkSession
     done = committed_generations(spark, root)
     gen = (max(done) + 1) if done else 0
-    # Range-partition on the full key: few files per decade, hot words split.
-    keys = [c for c in ("w1", "w2") if c in rows.columns]
-    (
-        rows.repartitionByRange(*DECADE, *keys)
-        .write.mode("errorifexists")
-        .partitionBy(*DECADE)
-        .parquet(f"{root}/data/gen={gen}")
-    )
+    for name, rows in by_decade.items():
+        # Range-partition on the full key: few files per decade, hot words split.
+        keys = [c for c in ("w1", "w2") if c in rows.columns]
+        (
+            rows.repartitionByRange(*DECADE, *keys)
+            .write.mode("errorifexists")
+            .partitionBy(*DECADE)
+            .parquet(f"{root}/{name}/gen={gen}")
+        )
+    for name, rows in (growing or {}).items():
+        writer = rows.write.mode("errorifexists")
+        if "corpus" in rows.columns:
+            writer = writer.partitionBy("corpus")
+        writer.parquet(f"{root}/{name}/gen={gen}")
     touched.select(*DECADE).distinct().write.mode("errorifexists").parquet(f"{root}/touched/gen={gen}")
-    spark.createDataFrame([(gen,)], "gen int").coalesce(1).write.mode("errorifexists").json(
-        f"{root}/commits/gen={gen}"
-    )
+    spark.createDataFrame([(gen,)], "gen int").coalesce(1).write.mode("errorifexists").json(f"{root}/commits/gen={gen}")
     return gen
 
 
-def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The current rows: per decade, those of the newest committed generation touching it."""
+def _with_gen(spark: SparkSession, root: str, name: str, schema: T.StructType, gens: list[int]) -> DataFrame:
+    full = T.StructType(schema.fields + [T.StructField("gen", T.IntegerType())])
+    return spark.read.schema(full).option("basePath", f"{root}/{name}").parquet(*[f"{root}/{name}/gen={g}" for g in gens])
+
+
+def read_current(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """Current rows of a by-decade table: per decade, the newest committed generation."""
     gens = committed_generations(spark, root)
     if not gens:
         return spark.createDataFrame([], schema)
-    touched = (
-        spark.read.schema("corpus string, decade int")
-        .parquet(*[f"{root}/touched/gen={g}" for g in gens])
-        .withColumn("gen", F.regexp_extract(F.input_file_name(), r"gen=([0-9]+)", 1).cast("int"))
-    )
+    decade_schema = T.StructType([T.StructField("corpus", T.StringType()), T.StructField("decade", T.IntegerType())])
+    touched = _with_gen(spark, root, "touched", decade_schema, gens)
     latest = touched.groupBy(*DECADE).agg(F.max("gen").alias("gen"))
-    data_schema = T.StructType(schema.fields + [T.StructField("gen", T.IntegerType())])
-    data = (
-        spark.read.schema(data_schema)
-        .option("basePath", f"{root}/data")
-        .parquet(*[f"{root}/data/gen={g}" for g in gens])
-    )
+    data = _with_gen(spark, root, name, schema, gens)
     # One row per decade: bounded by the number of decades, joined by broadcast.
     return data.join(F.broadcast(latest), [*DECADE, "gen"], "left_semi").select(*schema.fieldNames())
+
+
+def read_all(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """All rows of a growing table over every committed generation."""
+    gens = committed_generations(spark, root)
+    if not gens:
+        return spark.createDataFrame([], schema)
+    return _with_gen(spark, root, name, schema, gens).select(*schema.fieldNames())
+
+
+def touched_since(spark: SparkSession, root: str, after: int) -> DataFrame:
+    """Decades touched by committed generations newer than ``after``."""
+    gens = [g for g in committed_generations(spark, root) if g > after]
+    schema = T.StructType([T.StructField("corpus", T.StringType()), T.StructField("decade", T.IntegerType())])
+    if not gens:
+        return spark.createDataFrame([], schema)
+    return _with_gen(spark, root, "touched", schema, gens).select(*DECADE).distinct()

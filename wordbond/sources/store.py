@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wordbond.operators.selection import REPORT_ORDER, report_line
+from wordbond.operators.selection import report_line, report_order
 
 COUNTS_SCHEMA = T.StructType(
     [
@@ -88,7 +88,7 @@ def write_report(collocations: DataFrame, path: str) -> None:
     partitioned sort, so part files are written in parallel and concatenated in
     name order they give the report in order. Refuses an existing folder.
     """
-    ordered = collocations.orderBy(*REPORT_ORDER)
+    ordered = collocations.orderBy(*report_order())
     ordered.select(report_line().alias("value")).write.mode("errorifexists").text(path)
 
 
