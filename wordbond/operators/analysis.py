@@ -11,7 +11,7 @@ from wordbond.operators.prepare import remove_stopwords
 DECADE = ["corpus", "decade"]
 
 
-def decade_summary(clean: DataFrame, pairs: DataFrame, shares: DataFrame, selected: DataFrame) -> DataFrame:
+def decade_summary(clean: DataFrame, shares: DataFrame, selected: DataFrame) -> DataFrame:
     """One row per decade: records, pairs, ``n``, score sum, best score and selected count.
 
     All inputs are aggregated per decade (partial then final) and joined on the

@@ -28,16 +28,29 @@ RECORD_ID = ["src_file", "rec_key"]
 NGRAM_COLUMNS = ["src_file", "rec_key", "corpus", "w1", "w2", "year", "occurrences"]
 
 
-def _fields(line_col: str = "line") -> dict:
-    fields = F.split(F.col(line_col), "\t")
-    words = F.split(rstrip_spaces(F.coalesce(F.get(fields, 0), F.lit(""))), " ")
-    year_text = F.get(fields, 1)
-    count_text = F.get(fields, 2)
-    return {
-        "_words": words,
-        "_year": strict_int(year_text),
-        "_count": strict_long(count_text),
-    }
+def _with_fields(records: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``_words``, ``_year``, ``_count`` and ``_reason``.
+
+    Each field is computed once per record. The line is split in one
+    projection and the pieces are parsed in the next; the generator at the end
+    keeps the optimizer from substituting the parse expressions into later
+    filters, which would repeat the string work once per condition.
+    """
+    split = records.select(*keep, F.split(F.col("line"), "\t").alias("_fields"))
+    fields = F.col("_fields")
+    parsed = split.select(
+        *keep,
+        F.split(rstrip_spaces(F.coalesce(F.get(fields, 0), F.lit(""))), " ").alias("_words"),
+        F.get(fields, 1).alias("_year_text"),
+        F.get(fields, 2).alias("_count_text"),
+    ).select(
+        *keep,
+        "_words",
+        strict_int(F.col("_year_text")).alias("_year"),
+        strict_long(F.col("_count_text")).alias("_count"),
+    )
+    row = F.struct("_words", "_year", "_count", _reason().alias("_reason"))
+    return parsed.select(*keep, F.inline(F.array(row)))
 
 
 def _reason() -> F.Column:
@@ -51,13 +64,13 @@ def _reason() -> F.Column:
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record id; replayed deliveries are identical rows.
 
-    Because copies are identical, removing identical rows removes replays. That
-    is a hash aggregate with no buffers (``dropDuplicates`` on the id would keep
-    ``first()`` of every string column and fall back to a sort aggregate), and
-    its shuffle hashes on columns that include the record id, so it spreads
-    evenly however skewed the words are.
+    Replays are rare, so combining them before the shuffle would cost a hash
+    table per task and save almost nothing. Rows are instead hash-partitioned
+    on the record id (even however skewed the words are) and identical rows
+    are dropped after the shuffle, where the work is spread over all tasks and
+    the following pair aggregation runs in the same stage.
     """
-    return records.distinct()
+    return records.repartition(*RECORD_ID).distinct()
 
 
 def parse_ngrams(records: DataFrame, deduplicate: bool = True) -> DataFrame:
@@ -69,9 +82,8 @@ def parse_ngrams(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     shuffle and only the typed columns are shuffled.
     """
     parsed = (
-        records.select("src_file", "rec_key", "corpus", "line")
-        .withColumns(_fields())
-        .where(_reason().isNull())
+        _with_fields(records, ["src_file", "rec_key", "corpus"])
+        .where(F.col("_reason").isNull())
         .select(
             "src_file",
             "rec_key",
@@ -92,11 +104,9 @@ def malformed_records(records: DataFrame, deduplicate: bool = True) -> DataFrame
     :func:`parse_ngrams` it holds every distinct record exactly once.
     """
     rejected = (
-        records.select("src_file", "rec_key", "corpus", "line")
-        .withColumns(_fields())
-        .withColumn("reason", _reason())
-        .where(F.col("reason").isNotNull())
-        .select("src_file", "rec_key", "corpus", "line", "reason")
+        _with_fields(records, ["src_file", "rec_key", "corpus", "line"])
+        .where(F.col("_reason").isNotNull())
+        .select("src_file", "rec_key", "corpus", "line", F.col("_reason").alias("reason"))
     )
     return distinct_records(rejected) if deduplicate else rejected
 
@@ -121,11 +131,8 @@ def parse_reject_summary(records: DataFrame) -> DataFrame:
     Only files with at least one reject appear. ``records`` counts distinct
     records of the file, parsed or not.
     """
-    tagged = (
-        records.select("src_file", "rec_key", "corpus", "line")
-        .withColumns(_fields())
-        .withColumn("reason", _reason())
-        .select("src_file", "rec_key", "corpus", "reason")
+    tagged = _with_fields(records, ["src_file", "rec_key", "corpus"]).select(
+        "src_file", "rec_key", "corpus", F.col("_reason").alias("reason")
     )
     distinct = distinct_records(tagged)
     per_file = distinct.groupBy("corpus", "src_file").agg(F.count(F.lit(1)).alias("records"))

@@ -55,7 +55,8 @@ def count_job(
     overwrite an existing folder.
     """
     corpora = list(corpora)
-    counts = counts_from_clean(clean_records(records, stopwords, corpora))
+    # The counts are written right away, so they are not checkpointed first.
+    counts = counts_from_clean(clean_records(records, stopwords, corpora), materialize=False)
     save_counts(counts, counts_path)
     if rejects_path is not None:
         rejects = malformed_records(records.where(F.col("corpus").isin(corpora)))

@@ -7,8 +7,10 @@ Stage order matters for the answer and for cost:
    shuffle;
 2. drop replayed deliveries with one shuffle on the record id (even however
    skewed the words are);
-3. sum pairs with a partial aggregate before the second shuffle;
-4. attach word and decade totals by aggregate-and-join;
+3. sum pairs with a partial aggregate before the second shuffle, and
+   checkpoint the pair totals;
+4. attach word and decade totals by aggregate-and-join, and checkpoint the
+   counts;
 5. score, sum scores per decade, and select with one filter.
 """
 
@@ -24,6 +26,7 @@ from wordbond.operators.prepare import bucket_decade, fold_case, remove_stopword
 from wordbond.operators.records import distinct_records, parse_ngrams
 from wordbond.operators.scores import relative_npmi, score_npmi
 from wordbond.operators.selection import PUBLISHED_MIN_NPMI, PUBLISHED_MIN_REL_NPMI, filter_collocations
+from wordbond.session import reliable_checkpoint
 from wordbond.sources.stopwords import checked_stopwords
 
 CLEAN_COLUMNS = ["src_file", "rec_key", "corpus", "decade", "w1", "w2", "occurrences"]
@@ -53,9 +56,21 @@ def clean_records(
     return distinct_records(kept).select(*CLEAN_COLUMNS)
 
 
-def counts_from_clean(clean: DataFrame) -> DataFrame:
-    """Counts table (``c12, c1, c2, n`` per pair) from clean records."""
-    return with_marginals(pair_counts(clean))
+def counts_from_clean(clean: DataFrame, materialize: bool = True) -> DataFrame:
+    """Counts table (``c12, c1, c2, n`` per pair) from clean records.
+
+    With ``materialize`` the pair totals and then the counts table are
+    checkpointed to the shared checkpoint folder: the pairs feed three
+    aggregates and three joins, and the counts feed both the decade score sums
+    and the scored rows, so each is computed once, later stages plan and run
+    against a small lineage, and a lost executor never sends work back to the
+    corpus scan.
+    """
+    pairs = pair_counts(clean)
+    if materialize:
+        pairs = reliable_checkpoint(pairs)
+    counts = with_marginals(pairs)
+    return reliable_checkpoint(counts) if materialize else counts
 
 
 def collocations_from_scores(scores: DataFrame, min_npmi: float, min_rel_npmi: float) -> DataFrame:

@@ -41,7 +41,7 @@ def _pairs(spark, d, corpora=CORPORA):
 
 
 def _counts(spark, d, corpora=CORPORA):
-    return counts.with_marginals(_pairs(spark, d, corpora))
+    return pipeline.counts_from_clean(_clean(spark, d, corpora))
 
 
 def _scores(spark, d, corpora=CORPORA):
@@ -300,9 +300,8 @@ def threshold_sweep(spark: SparkSession, d: str) -> DataFrame:
 
 def decade_summary(spark: SparkSession, d: str) -> DataFrame:
     clean = _clean(spark, d)
-    pairs = counts.pair_counts(clean)
-    shares = scores.relative_npmi(scores.score_npmi(counts.with_marginals(pairs)))
-    return analysis.decade_summary(clean, pairs, shares, selection.filter_collocations(shares))
+    shares = scores.relative_npmi(scores.score_npmi(pipeline.counts_from_clean(clean)))
+    return analysis.decade_summary(clean, shares, selection.filter_collocations(shares))
 
 
 def top_collocations_per_decade(spark: SparkSession, d: str) -> DataFrame:
@@ -320,10 +319,9 @@ def emerging_collocations(spark: SparkSession, d: str) -> DataFrame:
 
 def word_collocates(spark: SparkSession, d: str) -> DataFrame:
     """Partners of the most frequent Hebrew first word."""
-    pairs = _pairs(spark, d, ["heb"])
-    word = analysis.most_frequent_first_word(counts.left_counts(pairs), "heb")
-    scored = scores.score_npmi(counts.with_marginals(pairs))
-    return analysis.word_collocates(scored, "heb", word)
+    table = _counts(spark, d, ["heb"])
+    word = analysis.most_frequent_first_word(table.select("corpus", "decade", "w1", "c1").distinct(), "heb")
+    return analysis.word_collocates(scores.score_npmi(table), "heb", word)
 
 
 def stopword_impact(spark: SparkSession, d: str) -> DataFrame:
