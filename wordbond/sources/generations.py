@@ -46,10 +46,9 @@ def write_generation(root: str, touched: DataFrame, by_decade: dict[str, DataFra
     done = committed_generations(spark, root)
     gen = (max(done) + 1) if done else 0
     for name, rows in by_decade.items():
-        # Range-partition on the full key: few files per decade, hot words split.
-        keys = [c for c in ("w1", "w2") if c in rows.columns]
+        # Few files per decade; adaptive execution splits a decade that is large.
         (
-            rows.repartitionByRange(*DECADE, *keys)
+            rows.hint("rebalance", *DECADE)
             .write.mode("errorifexists")
             .partitionBy(*DECADE)
             .parquet(f"{root}/{name}/gen={gen}")

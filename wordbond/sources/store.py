@@ -40,11 +40,12 @@ PARTITIONS = ["corpus", "decade"]
 
 
 def _save(df: DataFrame, schema: T.StructType, path: str, mode: str) -> None:
-    # A range partitioning on the full key keeps each decade in few tasks (few
-    # files per folder) and still splits a decade whose words are skewed.
+    # Rebalancing on the partition columns lets adaptive execution write each
+    # decade from few tasks (few files per folder) while splitting a decade that
+    # holds a large share of the rows, without a sampling pass over the data.
     (
         df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        .repartitionByRange(*PARTITIONS, "w1", "w2")
+        .hint("rebalance", *PARTITIONS)
         .write.mode(mode)
         .partitionBy(*PARTITIONS)
         .parquet(path)
