@@ -114,14 +114,13 @@ def malformed_records(records: DataFrame, deduplicate: bool = True) -> DataFrame
 def dedupe_replayed_records(records: DataFrame) -> DataFrame:
     """One row per record id with ``deliveries`` = how many rows carried it.
 
-    Nothing is parsed; damaged lines are kept. The count is a partial-then-final
-    aggregate, so heavily replayed records never gather in one place unaggregated.
+    Nothing is parsed; damaged lines are kept. Copies of a record are identical
+    rows, so grouping by every column groups by the record id; the count is a
+    partial-then-final hash aggregate, so heavily replayed records are combined
+    before the shuffle.
     """
-    return records.groupBy(*RECORD_ID).agg(
-        F.first("corpus").alias("corpus"),
-        F.first("line").alias("line"),
-        F.first("ingested_at").alias("ingested_at"),
-        F.count(F.lit(1)).alias("deliveries"),
+    return records.groupBy(*RECORD_ID, "corpus", "line", "ingested_at").agg(
+        F.count(F.lit(1)).alias("deliveries")
     )
 
 
