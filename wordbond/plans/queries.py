@@ -19,7 +19,7 @@ from wordbond.plans import incremental, jobs, pipeline
 from wordbond.session import scratch_path
 from wordbond.sources.corpus import read_records
 from wordbond.sources.stopwords import checked_stopwords, load_stopwords
-from wordbond.sources.store import load_counts, load_scores, save_counts, save_scores, write_report
+from wordbond.sources.store import load_counts, load_scores, save_counts, save_scores
 
 CORPORA = ("heb", "eng")
 
