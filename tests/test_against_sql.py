@@ -4,6 +4,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
 from wordbond.plans import expected_sql as sql
@@ -37,6 +38,32 @@ CASES = [
     ("learn_npmi_threshold", q.learn_npmi_threshold, sql.LEARNED_THRESHOLD_SQL),
     ("select_job", q.select_job, sql.SELECTED_SQL),
     ("approx_heavy_pairs", q.approx_heavy_pairs, sql.HEAVY_PAIRS_SQL),
+    ("fold_case", q.fold_case, sql.FOLDED_NGRAMS_SQL),
+    ("bucket_decade", q.bucket_decade, sql.DECADE_NGRAMS_SQL),
+    ("pair_counts", q.pair_counts, sql.PAIR_COUNTS_SQL),
+    ("left_counts", q.left_counts, sql.LEFT_COUNTS_SQL),
+    ("right_counts", q.right_counts, sql.RIGHT_COUNTS_SQL),
+    ("decade_totals", q.decade_totals, sql.DECADE_TOTALS_SQL),
+    ("attach_left_count", q.attach_left_count, sql.PAIRS_WITH_LEFT_SQL),
+    ("attach_right_count", q.attach_right_count, sql.PAIRS_WITH_RIGHT_SQL),
+    ("attach_decade_total", q.attach_decade_total, sql.PAIRS_WITH_TOTAL_SQL),
+    ("pair_frequency_spectrum", q.pair_frequency_spectrum, sql.FREQUENCY_SPECTRUM_SQL),
+    ("score_pmi", q.score_pmi, sql.PMI_SQL),
+    ("joint_probability", q.joint_probability, sql.JOINT_PROBABILITY_SQL),
+    ("score_npmi", q.score_npmi, sql.SCORES_SQL),
+    ("decade_npmi_sum", q.decade_npmi_sum, sql.NPMI_SUMS_SQL),
+    ("filter_min_npmi", q.filter_min_npmi, sql.ABSOLUTE_PASS_SQL),
+    ("filter_rel_npmi", q.filter_rel_npmi, sql.RELATIVE_PASS_SQL),
+    ("find_collocations", q.find_collocations, sql.HEBREW_SELECTION_SQL),
+    ("english_collocations", q.english_collocations, sql.ENGLISH_SELECTION_SQL),
+    ("collocation_trajectories", q.collocation_trajectories, sql.TRAJECTORIES_SQL),
+    ("count_job", q.count_job, sql.COUNTS_SQL),
+    ("store_scores", q.store_scores, sql.SCORES_SQL),
+    ("select_for_decades", q.select_for_decades, sql.SELECTED_1900_TO_1950_SQL),
+    ("write_report", q.write_report, sql.HEBREW_REPORT_SQL),
+    ("chained_extraction", q.chained_extraction, sql.HEBREW_SELECTION_SQL),
+    ("ingest_corpus", q.ingest_corpus, sql.PARSED_NGRAMS_SQL),
+    ("dedupe_replayed_records", q.dedupe_replayed_records, sql.RECORD_DELIVERIES_SQL),
 ]
 
 
@@ -57,6 +84,8 @@ def normalized(df, cols):
                 vals.append(None)
             elif isinstance(v, float):
                 vals.append(round(v, 7) + 0.0)
+            elif isinstance(v, pd.Timestamp):
+                vals.append(v.tz_convert(None) if v.tzinfo else v)
             elif hasattr(v, "item"):
                 vals.append(v.item())
             else:
@@ -73,3 +102,32 @@ def test_query_matches_reference(spark, data_root, folder_name, name, query, sta
     want = reference(folder, statement)
     cols = list(got.columns)
     assert normalized(got, cols) == normalized(want, cols)
+
+
+def _shifted(statement, delta):
+    # Thresholds moved by delta: scores within 1e-12 of a threshold may fall either way.
+    return statement.replace("q.min_npmi", f"(q.min_npmi + {delta})").replace("q.min_rel_npmi", f"(q.min_rel_npmi + {delta})")
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_threshold_sweep_within_tie_tolerance(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    got = {(r["request_id"], r["decade"]): r for r in q.threshold_sweep(spark, folder).collect()}
+    strict = reference(folder, _shifted(sql.THRESHOLD_SWEEP_SQL, 1e-12))
+    loose = reference(folder, _shifted(sql.THRESHOLD_SWEEP_SQL, -1e-12))
+    assert set(got) == set(zip(strict["request_id"], strict["decade"]))
+    low = {(a, b): c for a, b, c in zip(strict["request_id"], strict["decade"], strict["selected"])}
+    high = {(a, b): c for a, b, c in zip(loose["request_id"], loose["decade"], loose["selected"])}
+    for key, row in got.items():
+        assert low[key] <= row["selected"] <= high[key]
+        assert row["absolute_only"] + row["relative_only"] + row["both"] == row["selected"]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_request_reports_within_tie_tolerance(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    key = ["request_id", "corpus", "decade", "w1", "w2"]
+    got = set(map(tuple, q.request_reports(spark, folder).select(*key).collect()))
+    strict = set(map(tuple, reference(folder, _shifted(sql.REQUEST_SELECTIONS_SQL, 1e-12))[key].itertuples(index=False)))
+    loose = set(map(tuple, reference(folder, _shifted(sql.REQUEST_SELECTIONS_SQL, -1e-12))[key].itertuples(index=False)))
+    assert strict <= got <= loose
