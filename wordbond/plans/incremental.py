@@ -61,6 +61,24 @@ def current_counts(spark: SparkSession, state_root: str) -> DataFrame:
     return G.read_current(spark, state_root, "counts", COUNTS_SCHEMA)
 
 
+# Batches naming up to this many shard files read only those files' ledger rows.
+LEDGER_FILTER_LIMIT = 10_000
+
+
+def _ledger_for(records: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ledger rows that can match ``records``: those of the same shard files.
+
+    Ledger files are sorted by shard file, so the shard-name filter is pushed to
+    the Parquet scan and skips row groups of other shards; the ledger read per
+    batch then grows with the batch, not with everything applied before. Only the
+    batch's distinct shard names (one short string per file) reach the driver.
+    """
+    names = records.select("src_file").distinct().limit(LEDGER_FILTER_LIMIT + 1).collect()
+    if len(names) > LEDGER_FILTER_LIMIT:
+        return ledger
+    return ledger.where(F.col("src_file").isin([r["src_file"] for r in names]))
+
+
 def merge_new_records(
     records: DataFrame,
     stopwords: DataFrame,
@@ -77,7 +95,7 @@ def merge_new_records(
     new arrived); an empty state is built from scratch the same way.
     """
     spark = records.sparkSession
-    ledger = G.read_all(spark, state_root, "ledger", LEDGER_SCHEMA)
+    ledger = _ledger_for(records, G.read_all(spark, state_root, "ledger", LEDGER_SCHEMA))
     fresh = clean_records(records, stopwords, corpora).join(ledger, RECORD_ID, "left_anti")
     fresh_path = f"{state_root}/incoming/{uuid.uuid4().hex}"
     # Materialize the batch once: it feeds the deltas, the ledger and the touched list.
@@ -97,7 +115,7 @@ def merge_new_records(
         state_root,
         touched,
         {"pair_sums": sums, "counts": with_marginals(pairs)},
-        {"ledger": fresh.select(*RECORD_ID)},
+        {"ledger": fresh.select(*RECORD_ID).sortWithinPartitions(*RECORD_ID)},
     )
     return touched
 
