@@ -1,8 +1,9 @@
 """Session-level helpers: the shared checkpoint folder and scratch folders under it.
 
 The checkpoint folder is whatever the cluster names in ``spark.checkpoint.dir``
-(a shared file system such as HDFS or object storage). The library never picks a
-machine-local folder itself.
+(a shared file system such as HDFS or object storage). Where that is unset, it is a
+folder of the session's warehouse, which all executors share too. The library never
+picks a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -12,22 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-class CheckpointDirMissing(RuntimeError):
-    """Raised when a job needs the shared checkpoint folder and none is configured."""
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The configured shared checkpoint folder of the session."""
+    """The shared checkpoint folder of the session, set from its configuration if need be."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir() or configured
-    raise CheckpointDirMissing(
-        "set spark.checkpoint.dir to a shared folder (for example on HDFS or object storage)"
-    )
+    folder = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
