@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -24,8 +25,8 @@ from wordbond.llm.columns import table
 
 #: The split pattern that the rank files were made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Matches whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Matches whose ids a worker remembers.
+REMEMBERED = 700_000
 
 
 class Ranks:
@@ -42,46 +43,53 @@ def merge(piece: bytes, ranks: Ranks) -> list[int]:
     whole = ranks.of.get(piece)
     if whole is not None:
         return [whole]
-    n, of, shift = len(piece), ranks.of, ranks.group_bits
-    after, before = list(range(1, n + 1)), list(range(-1, n))
-    queued = [-1] * n  # the rank of the pair that starts here now
+    n, rank_of, shift = len(piece), ranks.of.get, ranks.group_bits
+    low = (1 << shift) - 1
+    after, before = list(range(1, n + 2)), list(range(-1, n))
+    queued = [rank_of(piece[i : i + 2], -1) for i in range(n)]  # the rank of the pair that starts here now
+    queued[-1] = -1
     buckets: dict[int, list[int]] = {}
     used: dict[int, int] = {}
     groups = 0
-
-    def queue(i: int) -> None:
-        nonlocal groups
-        j = after[i]
-        rank = of.get(piece[i : after[j]], -1) if j < n else -1
-        queued[i] = rank
-        if rank >= 0:
-            heappush(buckets.setdefault(rank, []), i)
+    for i, rank in enumerate(queued):
+        if rank in buckets:
+            buckets[rank].append(i)
+        elif rank >= 0:
+            buckets[rank] = [i]
             group = rank >> shift
-            used[group] = used.get(group, 0) | 1 << (rank - (group << shift))
+            used[group] = used.get(group, 0) | 1 << (rank & low)
             groups |= 1 << group
-
-    for i in range(n - 1):
-        queue(i)
     while groups:
-        group = (groups & -groups).bit_length() - 1
+        first = groups & -groups
+        group = first.bit_length() - 1
         bits = used[group]
         rank = (group << shift) + (bits & -bits).bit_length() - 1
         bucket = buckets[rank]
         i = heappop(bucket)
         if not bucket:
             del buckets[rank]
-            used[group] = bits & (bits - 1)
-            if not used[group]:
-                groups &= groups - 1
+            used[group] = bits = bits & (bits - 1)
+            if not bits:
+                groups ^= first
         if queued[i] != rank:
             continue
         j = after[i]
-        after[i] = after[j]
-        before[after[j]] = i
+        after[i] = k = after[j]
+        before[k] = i
         queued[j] = -1
-        queue(i)
-        if before[i] >= 0:
-            queue(before[i])
+        for i in (i, before[i]):
+            if i < 0:
+                break
+            j = after[i]
+            queued[i] = rank = rank_of(piece[i : after[j]], -1) if j < n else -1
+            if rank in buckets:
+                heappush(buckets[rank], i)
+            elif rank >= 0:
+                buckets[rank] = [i]
+                group = rank >> shift
+                used[group] = used.get(group, 0) | 1 << (rank & low)
+                groups |= 1 << group
+    of = ranks.of
     ids, i = [], 0
     while i < n:
         ids.append(of[piece[i : after[i]]])
@@ -90,21 +98,30 @@ def merge(piece: bytes, ranks: Ranks) -> list[int]:
 
 
 class _Remembered(dict):
-    """Packed ids by match; a miss is merged and kept."""
+    """Packed ids by match; a miss is merged and kept. Half of the entries, the longest unused, go when it is full."""
 
     def __init__(self, ranks: Ranks):
         super().__init__()
-        self.ranks = ranks
+        self.ranks, self.older = ranks, {}
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(merge(piece.encode(), self.ranks), "<u4").tobytes()
+        packed = self.older.get(piece)
+        if packed is None:
+            packed = b"".join([i.to_bytes(4, "little") for i in merge(piece.encode(), self.ranks)])
         if len(piece) < 64:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[piece] = packed
         return packed
 
 
+@lru_cache(maxsize=1)
+def _remembered(ranks_file: bytes) -> _Remembered:
+    """What a Python worker keeps from one task to the next."""
+    return _Remembered(Ranks(ranks_file))
+
+
 def encode(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Token ids of every whole text.
 
@@ -116,7 +133,7 @@ def encode(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT_PATTERN) ->
     shared = docs.sparkSession.sparkContext.broadcast(ranks_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Remembered(Ranks(shared.value))
+        known = _remembered(shared.value)
         find = regex.compile(pattern).findall
         for batch in batches:
             packed = [b"".join(map(known.__getitem__, find(x))) if x else b"" for x in batch.column("text").to_pylist()]
@@ -132,9 +149,9 @@ def decode(encoded: DataFrame, ranks_file: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = Ranks(shared.value).token.__getitem__
+        token = Ranks(shared.value).token
         for batch in batches:
-            texts = [b"".join(map(token, np.frombuffer(x, "<u4").tolist())) for x in batch.column("token_ids").to_pylist()]
+            texts = [b"".join([token[i] for i in np.frombuffer(x, "<u4").tolist()]) for x in batch.column("token_ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
