@@ -17,7 +17,9 @@ from wordbond.session import scratch_path
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality rules reject."""
-    return quality_rules.judge(docs, table(spark, sf_dir, "labels")).where("kept").select("given.*")
+    judged = quality_rules.judge(docs, table(spark, sf_dir, "labels"))
+    # A filter would be pushed below the measures and compute them anew for each use; an empty array drops the row as well.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("given"))).alias("given")).select("given.*")
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
