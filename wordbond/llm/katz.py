@@ -12,6 +12,7 @@ what its own words and pairs need.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond.llm.columns import ASCII_LOWER, table, utf8
-from wordbond.llm.key_sums import Row, new_block, read_answer, rows_of, stored, sums_by_key
+from wordbond.llm.key_sums import Row, new_block, pack, pack_sorted, read_answer, rows_of, stored, sums_by_key, unpack, unpack_sorted
 from wordbond.llm.quality_model import fold
 from wordbond.llm.wordhash import WordHasher, join_pair
 
@@ -27,7 +28,9 @@ from wordbond.llm.wordhash import WordHasher, join_pair
 END = np.uint64(0xE0D0E0D0E0D0E0D1)
 #: Counts up to this are discounted.
 LARGEST_DISCOUNTED = 5
-BLOCK_SCHEMA = "block bigint, doc_ids array<bigint>, sizes array<int>, held_out array<boolean>, vocabulary binary, tokens binary, n_tokens bigint"
+#: Chunks of a few megabytes of text that make a block.
+CHUNKS_PER_BLOCK = 2
+BLOCK_SCHEMA = "block bigint, doc_ids array<bigint>, sizes array<int>, held_out array<boolean>, vocabulary binary, tokens binary"
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
@@ -36,18 +39,18 @@ def text_blocks(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            texts = [x.translate(ASCII_LOWER) for x in utf8(batch.column("text"))]
-            chunks = list(hasher.chunks(texts))
-            sizes = np.concatenate([c for _, c in chunks])
-            words = np.insert(np.concatenate([w for w, _ in chunks]), np.cumsum(sizes), END)
-            vocabulary, tokens = np.unique(words, return_inverse=True)
-            planes = tokens.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-            row = {"block": new_block(), "doc_ids": batch.column("doc_id").to_pylist(), "sizes": (sizes + 1).tolist(), "held_out": batch.column("held_out").to_pylist(), "vocabulary": vocabulary.tobytes(), "tokens": pa.compress(planes, "zstd", asbytes=True), "n_tokens": len(tokens)}
-            yield pa.RecordBatch.from_pylist([row], schema)
-
-    schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("held_out", pa.list_(pa.bool_())), ("vocabulary", pa.binary()), ("tokens", pa.binary()), ("n_tokens", pa.int64())])
+            chunks = hasher.chunks([x.translate(ASCII_LOWER) for x in utf8(batch.column("text"))])
+            done = 0
+            while block := list(islice(chunks, CHUNKS_PER_BLOCK)):
+                sizes = np.concatenate([c for _, c in block])
+                words = np.insert(np.concatenate([w for w, _ in block]), np.cumsum(sizes), END)
+                vocabulary, tokens = np.unique(words, return_inverse=True)
+                doc_ids, held_out = (batch.column(c).slice(done, len(sizes)).to_pylist() for c in ("doc_id", "held_out"))
+                done += len(sizes)
+                row = {"block": new_block(), "doc_ids": doc_ids, "sizes": (sizes + 1).tolist(), "held_out": held_out, "vocabulary": pack_sorted(vocabulary), "tokens": pack(tokens)}
+                yield pa.RecordBatch.from_pylist([row], schema)
+
+    schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("held_out", pa.list_(pa.bool_())), ("vocabulary", pa.binary()), ("tokens", pa.binary())])
     return docs.select(F.col("doc_id").cast("bigint"), "text", "held_out").mapInArrow(run, BLOCK_SCHEMA)
 
 
@@ -55,9 +58,8 @@ class Block:
     """A block's words: ``token`` and ``before`` number them in the vocabulary, ``trained`` tells which are learnt from."""
 
     def __init__(self, row: Row):
-        self.vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        planes = np.frombuffer(pa.decompress(row["tokens"], 4 * row["n_tokens"], "zstd", asbytes=True), np.uint8).reshape(4, -1)
-        self.token = np.ascontiguousarray(planes.T).view("<u4").ravel()
+        self.vocabulary = unpack_sorted(row["vocabulary"])
+        self.token = unpack(row["tokens"], np.int64)
         self.before = np.concatenate([[np.searchsorted(self.vocabulary, END)], self.token[:-1]])
         self.sizes = np.array(row["sizes"])
         self.trained = np.repeat(~np.array(row["held_out"], bool), self.sizes)
@@ -138,7 +140,7 @@ def score(docs: DataFrame) -> DataFrame:
         return keys, [np.bincount(which[b.trained], minlength=len(keys))]
 
     blocks = stored(text_blocks(docs), "word-blocks")
-    counted = stored(sums_by_key(sums_by_key(blocks, word_counts, "words"), pair_counts, "pairs"), "word-counts")
+    counted = stored(sums_by_key(blocks, word_counts, "words").join(sums_by_key(blocks, pair_counts, "pairs"), "block"), "word-counts")
     model = Model(counts_of_counts(counted, "words"), counts_of_counts(counted, "pairs"))
 
     def given_away(row: Row) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -168,8 +170,8 @@ def score(docs: DataFrame) -> DataFrame:
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    weighed = sums_by_key(counted, given_away, "given")
-    return weighed.mapInArrow(texts, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+    known = blocks.join(counted, "block")
+    return known.join(sums_by_key(known, given_away, "given"), "block").mapInArrow(texts, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

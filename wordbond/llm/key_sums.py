@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +35,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _pack(sorted_keys: np.ndarray) -> bytes:
-    """Gaps between the keys, all first bytes first and so on: the high bytes are mostly zero and compress away."""
-    return np.diff(sorted_keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def pack(values: np.ndarray) -> bytes:
+    """Compressed 8-byte numbers: all first bytes first and so on, since most high bytes are alike."""
+    return zstandard.ZstdCompressor(level=3).compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+def unpack(packed: bytes, kind: type = np.float64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Sorted keys by the gaps between them, which are smaller."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, np.uint64), dtype=np.uint64)
 
 
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
@@ -51,7 +61,7 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
 
 
 def sums_by_key(blocks: DataFrame, ask: Callable[[Row], tuple[np.ndarray, list[np.ndarray]]], answer: str) -> DataFrame:
-    """Joins to every block the corpus-wide sums for the keys it asks about, as column ``answer``.
+    """For every ``block``, the corpus-wide sums for the keys it asks about, as column ``answer``.
 
     ``ask`` gives a block's sorted distinct keys and its values for them, as arrays of
     doubles. ``read_answer`` turns the column into arrays in the order of the keys.
@@ -64,28 +74,28 @@ def sums_by_key(blocks: DataFrame, ask: Callable[[Row], tuple[np.ndarray, list[n
             cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
             spans = [(s, a, b) for s, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a]
             for s, a, b in spans:
-                columns = [[s], [row["block"]], [_pack(keys[a:b])], [[v[a:b].astype(np.float64).tobytes() for v in values]]]
+                columns = [[s], [row["block"]], [pack_sorted(keys[a:b])], [[pack(v[a:b].astype(np.float64)) for v in values]]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.binary())))], ["shard", "block", "keys", "sums"])
 
     def add(parts: pa.Table) -> pa.Table:
-        keys = [_unpack(x) for x in parts.column("keys").to_pylist()]
+        keys = [unpack_sorted(x) for x in parts.column("keys").to_pylist()]
         ends = np.cumsum([len(x) for x in keys])[:-1]
         distinct, first, where = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         given = parts.column("sums").to_pylist()
         out = [np.zeros(len(where))]
         out[0][first] = 1
         for k in range(len(given[0])):
-            out.append(np.bincount(where, np.concatenate([np.frombuffer(x[k]) for x in given]), len(distinct))[where])
-        replies = [[piece.tobytes() for piece in pieces] for pieces in zip(*(np.split(x, ends) for x in out))]
+            out.append(np.bincount(where, np.concatenate([unpack(x[k]) for x in given]), len(distinct))[where])
+        replies = [[pack(piece) for piece in pieces] for pieces in zip(*(np.split(x, ends) for x in out))]
         return pa.table({"block": parts.column("block"), "shard": parts.column("shard"), "sums": pa.array(replies, pa.list_(pa.binary()))})
 
     asked = blocks.mapInArrow(send, "shard int, block bigint, keys binary, sums array<binary>")
     replies = asked.groupBy("shard").applyInArrow(add, "block bigint, shard int, sums array<binary>")
-    gathered = replies.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("shard", "sums"))).alias(answer))
-    return blocks.join(gathered.withColumn(answer, F.col(f"{answer}.sums")), "block", "left")
+    gathered = replies.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("shard", "sums"))).alias("parts"))
+    return gathered.select("block", F.col("parts.sums").alias(answer))
 
 
 def read_answer(column: object, values: int) -> list[np.ndarray]:
     """First an array that is 1 at keys this block is the first to hold, then the sums of each value."""
     parts = column or []
-    return [np.concatenate([np.zeros(0), *(np.frombuffer(p[k]) for p in parts)]) for k in range(values + 1)]
+    return [np.concatenate([np.zeros(0), *(unpack(p[k]) for p in parts)]) for k in range(values + 1)]
