@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding with a rank queue.
 
-Every match of the split pattern is merged on its own. Adjacent token pairs wait in
-buckets, one per merge rank, that hold positions of a linked list. A two-level bitmap
-marks the buckets in use, so the next rank is found by find-first-set at both levels.
-Entries whose pair has changed since they were queued are skipped. The work for a
-match therefore grows with its length, not with its square, however long it is.
+Every match of the split pattern is merged on its own, but all new matches of a stretch of
+text are merged together. Adjacent token pairs wait in buckets, one per merge rank, that
+hold positions of a linked list. A two-level bitmap marks the buckets in use, so the next
+rank is found by find-first-set at both levels. Entries whose pair has changed since they
+were queued are skipped. The work for a match therefore grows with its length, not with
+its square, however long it is.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ from wordbond.llm.columns import table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Matches whose ids a worker remembers.
 REMEMBERED = 700_000
+#: Characters of text whose new matches are merged together.
+STRETCH = 6_000_000
 
 
 class Ranks:
@@ -35,85 +37,117 @@ class Ranks:
     def __init__(self, raw: bytes):
         self.of = {base64.b64decode(a): int(b) for a, b in (x.split() for x in raw.splitlines() if x.strip())}
         self.token = {rank: token for token, rank in self.of.items()}
-        self.group_bits = max(1, int(max(self.token, default=1)).bit_length() // 2)
-
-
-def merge(piece: bytes, ranks: Ranks) -> list[int]:
-    """Token ids of one match: lowest rank first, leftmost first among equal ranks."""
-    whole = ranks.of.get(piece)
-    if whole is not None:
-        return [whole]
-    n, rank_of, shift = len(piece), ranks.of.get, ranks.group_bits
-    low = (1 << shift) - 1
-    after, before = list(range(1, n + 2)), list(range(-1, n))
-    queued = [rank_of(piece[i : i + 2], -1) for i in range(n)]  # the rank of the pair that starts here now
-    queued[-1] = -1
-    buckets: dict[int, list[int]] = {}
-    used: dict[int, int] = {}
-    groups = 0
-    for i, rank in enumerate(queued):
-        if rank in buckets:
-            buckets[rank].append(i)
-        elif rank >= 0:
-            buckets[rank] = [i]
-            group = rank >> shift
-            used[group] = used.get(group, 0) | 1 << (rank & low)
-            groups |= 1 << group
-    while groups:
-        first = groups & -groups
-        group = first.bit_length() - 1
-        bits = used[group]
-        rank = (group << shift) + (bits & -bits).bit_length() - 1
-        bucket = buckets[rank]
-        i = heappop(bucket)
-        if not bucket:
-            del buckets[rank]
-            used[group] = bits = bits & (bits - 1)
-            if not bits:
-                groups ^= first
-        if queued[i] != rank:
+        self.single = np.array([self.of[bytes([b])] for b in range(256)])
+        pairs = {}
+        for token, rank in self.of.items():
+            for cut in range(1, len(token)):
+                left, right = self.of.get(token[:cut]), self.of.get(token[cut:])
+                if left is not None and right is not None:
+                    pairs[left << 32 | right] = rank
+        self.pairs = np.array(sorted(pairs) or [-1])
+        self.pair_ranks = np.array([pairs.get(k, -1) for k in self.pairs.tolist()])
+
+    def of_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of tokens, -1 where they don't merge."""
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.pair_ranks[at], -1)
+
+
+class RankQueue:
+    """Positions by the rank of the pair that starts there."""
+
+    GROUP = 8  # bits of a rank that count inside a group
+
+    def __init__(self) -> None:
+        self.buckets: dict[int, list[np.ndarray]] = {}
+        self.used: dict[int, int] = {}
+        self.groups = 0
+
+    def push(self, positions: np.ndarray, ranks: np.ndarray) -> None:
+        positions, ranks = positions[ranks >= 0], ranks[ranks >= 0]
+        order = np.argsort(ranks, kind="stable")
+        positions, ranks = positions[order], ranks[order]
+        cuts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+        for rank, a, b in zip(ranks[cuts].tolist(), cuts, [*cuts[1:], len(ranks)]):
+            if rank in self.buckets:
+                self.buckets[rank].append(positions[a:b])
+            else:
+                self.buckets[rank] = [positions[a:b]]
+                group = rank >> self.GROUP
+                self.used[group] = self.used.get(group, 0) | 1 << (rank & (1 << self.GROUP) - 1)
+                self.groups |= 1 << group
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """The least rank in use and the positions in its bucket, in order."""
+        group = (self.groups & -self.groups).bit_length() - 1
+        bits = self.used[group]
+        self.used[group] = bits & (bits - 1)
+        if not self.used[group]:
+            self.groups &= self.groups - 1
+        rank = (group << self.GROUP) + (bits & -bits).bit_length() - 1
+        return rank, np.unique(np.concatenate(self.buckets.pop(rank)))
+
+
+def merge(pieces: list[bytes], ranks: Ranks) -> list[np.ndarray]:
+    """Token ids of each non-empty piece: lowest rank first, leftmost first among equal ranks."""
+    if not pieces:
+        return []
+    sizes = np.array([len(x) for x in pieces])
+    n, starts = int(sizes.sum()), np.cumsum(sizes) - sizes
+    token = np.append(ranks.single[np.frombuffer(b"".join(pieces), np.uint8)], 0)
+    after, before = np.arange(1, n + 2), np.arange(-1, n)
+    after[starts + sizes - 1] = before[starts] = n  # n stands for no neighbour
+    alive, queue = np.ones(n, bool), RankQueue()
+    queued = np.full(n + 1, -1)
+
+    def rank(at: np.ndarray) -> None:
+        following = after[at]
+        queued[at] = now = np.where(following < n, ranks.of_pairs(token[at], token[following]), -1)
+        queue.push(at, now)
+
+    rank(np.arange(n))
+    while queue.groups:
+        lowest, at = queue.pop()
+        at = at[queued[at] == lowest]
+        if not len(at):
             continue
-        j = after[i]
-        after[i] = k = after[j]
-        before[k] = i
-        queued[j] = -1
-        for i in (i, before[i]):
-            if i < 0:
-                break
-            j = after[i]
-            queued[i] = rank = rank_of(piece[i : after[j]], -1) if j < n else -1
-            if rank in buckets:
-                heappush(buckets[rank], i)
-            elif rank >= 0:
-                buckets[rank] = [i]
-                group = rank >> shift
-                used[group] = used.get(group, 0) | 1 << (rank & low)
-                groups |= 1 << group
-    of = ranks.of
-    ids, i = [], 0
-    while i < n:
-        ids.append(of[piece[i : after[i]]])
-        i = after[i]
-    return ids
-
-
-class _Remembered(dict):
-    """Packed ids by match; a miss is merged and kept. Half of the entries, the longest unused, go when it is full."""
+        # Of pairs that overlap in a row, such as those of "aaaa", every other one merges.
+        new_row = np.append(True, after[at[:-1]] != at[1:])
+        place = np.arange(len(at))
+        at = at[(place - np.maximum.accumulate(np.where(new_row, place, 0))) % 2 == 0]
+        gone = after[at]
+        token[at], after[at] = lowest, after[gone]
+        before[after[at]] = at
+        alive[gone], queued[gone] = False, -1
+        ahead = before[at]
+        rank(np.unique(np.append(at, ahead[ahead < n])))
+    ends = np.cumsum(np.add.reduceat(alive.astype(np.int64), starts))
+    ids = np.split(token[:-1][alive].astype("<u4"), ends[:-1])
+    # A piece that is a token itself is never taken apart.
+    return [np.array([ranks.of[x]], "<u4") if x in ranks.of else found for x, found in zip(pieces, ids)]
+
+
+class _Remembered:
+    """Packed ids by match. Half of the entries, the longest unused, go when it is full."""
 
     def __init__(self, ranks: Ranks):
-        super().__init__()
-        self.ranks, self.older = ranks, {}
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = self.older.get(piece)
-        if packed is None:
-            packed = b"".join([i.to_bytes(4, "little") for i in merge(piece.encode(), self.ranks)])
-        if len(piece) < 64:
-            if len(self) >= REMEMBERED // 2:
-                self.older = dict(self)
-                self.clear()
-            self[piece] = packed
-        return packed
+        self.ranks, self.packed, self.older = ranks, {}, {}
+
+    def learn(self, pieces: set[str]) -> dict[str, bytes]:
+        """Packed ids that cover all the pieces, merging those that are new."""
+        new = []
+        for piece in pieces - self.packed.keys():
+            if piece in self.older:
+                self.packed[piece] = self.older[piece]
+            else:
+                new.append(piece)
+        if new:
+            self.packed.update(zip(new, [x.tobytes() for x in merge([x.encode() for x in new], self.ranks)]))
+        found = self.packed
+        if len(found) > REMEMBERED // 2:
+            self.older, self.packed = found, {}
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -122,6 +156,17 @@ def _remembered(ranks_file: bytes) -> _Remembered:
     return _Remembered(Ranks(ranks_file))
 
 
+def _stretches(texts: list[str]) -> Iterator[list[str]]:
+    first = size = 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= STRETCH:
+            yield texts[first : i + 1]
+            first, size = i + 1, 0
+    if first < len(texts):
+        yield texts[first:]
+
+
 def encode(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Token ids of every whole text.
 
@@ -136,7 +181,11 @@ def encode(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT_PATTERN) ->
         known = _remembered(shared.value)
         find = regex.compile(pattern).findall
         for batch in batches:
-            packed = [b"".join(map(known.__getitem__, find(x))) if x else b"" for x in batch.column("text").to_pylist()]
+            packed = []
+            for texts in _stretches([x or "" for x in batch.column("text").to_pylist()]):
+                pieces = [find(x) for x in texts]
+                ids = known.learn(set().union(*pieces)).__getitem__
+                packed += [b"".join(map(ids, x)) for x in pieces]
             counts = pa.array([len(x) // 4 for x in packed], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), counts, pa.array(packed, pa.binary())], ["doc_id", "n_tokens", "token_ids"])
 

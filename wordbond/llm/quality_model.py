@@ -36,8 +36,10 @@ def features(hasher: WordHasher, texts: list[bytes]) -> Iterator[tuple[np.ndarra
 
 
 def fit(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
-    """FTRL-proximal weights from (slots, values, label) rows; the last weight is the bias."""
-    z, n = np.zeros((2 << HASH_BITS) // 2 + 1), np.zeros((1 << HASH_BITS) + 1)
+    """FTRL-proximal weights from (slots, values, label) rows, both labels weighing the same; the last weight is the bias."""
+    z, n = np.zeros((1 << HASH_BITS) + 1), np.zeros((1 << HASH_BITS) + 1)
+    ones = sum(label for *_, label in examples)
+    weight = {label: len(examples) / (2 * count) if count else 0.0 for label, count in ((0, len(examples) - ones), (1, ones))}
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
         pull = np.sign(z[at]) * L1 - z[at]
@@ -47,7 +49,7 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
         for slots, values, label in examples:
             w = weights(slots)
             wrong = 1 / (1 + np.exp(-np.clip(w @ values, -30, 30))) - label
-            g = wrong * values
+            g = weight[label] * wrong * values
             z[slots] += g - (np.sqrt(n[slots] + g * g) - np.sqrt(n[slots])) / ALPHA * w
             n[slots] += g * g
     return weights(slice(None)).astype(np.float32)

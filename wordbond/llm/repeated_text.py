@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +62,7 @@ class Strings:
     """Start positions in a block of documents of the strings that may repeat."""
 
     def __init__(self, row: Row, length: int):
-        self.text = np.frombuffer(pa.decompress(row["text"], row["n_bytes"], "zstd", asbytes=True), np.uint8)
+        self.text = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["text"]), np.uint8)
         self.sizes = np.array(row["sizes"], np.int64)
         self.length, self.half = length, length // 2
         fits = np.maximum(self.sizes - length + 1, 0)
@@ -70,12 +71,15 @@ class Strings:
         self.half_names = names(self.text, self.half) if len(self.at) else np.zeros(0, np.uint64)
 
     def representatives(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted half-length names that represent strings, how many positions bear each, and the name of each string."""
+        """Sorted keys of the half-length names that represent strings, how many positions bear each, and the key of each string.
+
+        The names are least ones and so mostly small; mixing them spreads the keys evenly.
+        """
         if not len(self.at):
             return self.half_names, np.zeros(0), np.zeros(0, np.int64)
         speaker = least_within(self.half_names, self.length - self.half + 1)[self.at]
         new = np.diff(speaker, prepend=-1) != 0
-        distinct, which, count = np.unique(self.half_names[speaker[new]], return_inverse=True, return_counts=True)
+        distinct, which, count = np.unique(mix(self.half_names[speaker[new]]), return_inverse=True, return_counts=True)
         return distinct, count, which[np.cumsum(new) - 1]
 
     def narrow(self, answer: object) -> None:
@@ -99,14 +103,14 @@ def text_blocks(docs: DataFrame) -> DataFrame:
                 if i == len(texts) or (i > first and size + len(texts[i]) > BLOCK_BYTES):
                     if i > first:
                         joined = b"".join(texts[first:i])
-                        row = {"block": new_block(), "doc_ids": ids[first:i], "sizes": [len(x) for x in texts[first:i]], "n_bytes": len(joined), "text": pa.compress(joined, "zstd", asbytes=True)}
+                        row = {"block": new_block(), "doc_ids": ids[first:i], "sizes": [len(x) for x in texts[first:i]], "text": zstandard.ZstdCompressor(level=6).compress(joined)}
                         yield pa.RecordBatch.from_pylist([row], schema)
                     first, size = i, 0
                 if i < len(texts):
                     size += len(texts[i])
 
-    schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("n_bytes", pa.int64()), ("text", pa.binary())])
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "block bigint, doc_ids array<bigint>, sizes array<bigint>, n_bytes bigint, text binary")
+    schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("text", pa.binary())])
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "block bigint, doc_ids array<bigint>, sizes array<bigint>, text binary")
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
