@@ -12,6 +12,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("wordbond-tests")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.executorEnv.PYTHONPATH", os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
@@ -31,13 +32,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def small_dir(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-def make_records(spark, lines, corpus="c", source="test-shard"):
-    """Record rows from raw lines, one record id per line."""
-    rows = [(source, i, corpus, line) for i, line in enumerate(lines)]
-    return spark.createDataFrame(rows, "src_file string, rec_key bigint, corpus string, line string")
-
-
-def make_stopwords(spark, words, corpus="c"):
-    return spark.createDataFrame([(corpus, w) for w in words], "corpus string, word string")

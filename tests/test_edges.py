@@ -1,7 +1,7 @@
 """Degenerate decades, zero counts, case folding against the stop list, bad arguments."""
 
 import pytest
-from conftest import make_records, make_stopwords
+from made_tables import make_records, make_stopwords
 
 from wordbond.functions.arguments import ArgumentError
 from wordbond.operators import counts, scores

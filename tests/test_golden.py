@@ -1,7 +1,7 @@
 """A 13-line corpus whose pairs pass the absolute test, the relative test, both or neither."""
 
 import pytest
-from conftest import make_records, make_stopwords
+from made_tables import make_records, make_stopwords
 
 from wordbond.operators import counts, scores, selection
 from wordbond.plans import pipeline

@@ -1,7 +1,7 @@
 """The three stored steps, runs that chain and resume them, and request reports."""
 
 import pytest
-from conftest import make_records, make_stopwords
+from made_tables import make_records, make_stopwords
 from pyspark.sql import functions as F
 
 from wordbond.functions.arguments import ArgumentError

@@ -1,7 +1,7 @@
 """Record parsing, stop-word loading and argument checks."""
 
 import pytest
-from conftest import make_records
+from made_tables import make_records
 
 from wordbond.functions.arguments import ArgumentError, parse_threshold
 from wordbond.operators.records import dedupe_replayed_records, malformed_records, parse_ngrams

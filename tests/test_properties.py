@@ -1,7 +1,7 @@
 """Laws that hold for any corpus: marginals, score range, shares, invariances."""
 
 import pytest
-from conftest import make_records, make_stopwords
+from made_tables import make_records, make_stopwords
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
