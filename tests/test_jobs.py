@@ -57,7 +57,7 @@ def test_run_arguments_checked_first(spark, tmp_path):
 def test_resumed_run_reuses_finished_steps_and_ignores_partial_output(spark, small_dir, tmp_path):
     records, stops = _tables(spark, small_dir)
     run = str(tmp_path / "run")
-    jobs._run_step(spark, run, "counts", lambda out: jobs.count_job(records, stops, f"{out}/table", ["heb"]))
+    jobs.run_step(spark, run, "counts", "heb", lambda out: jobs.count_job(records, stops, f"{out}/table", ["heb"]))
     counts_attempt = jobs.run_step_state(spark, run)["counts"]
     # Partial scoring output of a stopped attempt: only some decades, never committed.
     partial = jobs.score_npmi(jobs.load_counts(spark, f"{counts_attempt}/table")).where(F.col("decade") < 1950)

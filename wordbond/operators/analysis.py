@@ -79,10 +79,10 @@ def emerging_collocations(selected: DataFrame, scores: DataFrame) -> DataFrame:
     kept count there. All steps are equi-joins on the pair key with the decade
     shifted by ten.
     """
-    has_data = scores.select("corpus", (F.col("decade") + 10).alias("decade")).distinct()
-    prev_selected = selected.select("corpus", (F.col("decade") + 10).alias("decade"), "w1", "w2")
+    has_data = scores.select("corpus", (F.col("decade").cast("bigint") + 10).alias("decade")).distinct()
+    prev_selected = selected.select("corpus", (F.col("decade").cast("bigint") + 10).alias("decade"), "w1", "w2")
     prev_scores = scores.select(
-        "corpus", (F.col("decade") + 10).alias("decade"), "w1", "w2", F.col("npmi").alias("prev_npmi")
+        "corpus", (F.col("decade").cast("bigint") + 10).alias("decade"), "w1", "w2", F.col("npmi").alias("prev_npmi")
     )
     return (
         selected.join(has_data, DECADE, "left_semi")

@@ -50,7 +50,7 @@ def approx_heavy_pairs(pairs: DataFrame, phi: float = 0.001, eps: float = 0.0005
     """
     totals = pairs.groupBy(*DECADE).agg(F.sum("c12").alias("_n"))
     return (
-        pairs.join(totals, DECADE)
+        pairs.join(F.broadcast(totals), DECADE)
         .where(F.col("c12").cast("double") >= F.lit(float(phi)) * F.col("_n").cast("double"))
         .select(*DECADE, "w1", "w2", F.col("c12").cast("bigint").alias("est_c12"))
     )

@@ -5,9 +5,9 @@ All counts are per ``(corpus, decade)``; no computation spans two decades.
 Totals are computed as aggregates (partial per task, then final) and joined back
 on their keys, never as window functions: a window over ``decade`` would put a
 whole decade in one task, and a window over ``(decade, w1)`` cannot be split when
-one word is very frequent. Joins on word keys are sort-merge joins that adaptive
-execution may split when a word is hot, or turn into broadcast joins when the
-measured totals are small.
+one word is very frequent. The word totals are stored before the joins: both
+sides of a join then come straight from a shuffle, and adaptive execution splits the
+partition of a hot word. Decade totals have one row per decade and are broadcast.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordbond.session import reliable_checkpoint
+
 DECADE = ["corpus", "decade"]
 PAIR = ["corpus", "decade", "w1", "w2"]
 COUNT_COLUMNS = ["corpus", "decade", "w1", "w2", "c12", "c1", "c2", "n"]
@@ -57,31 +59,36 @@ def decade_totals(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _stored(totals: DataFrame) -> DataFrame:
+    """Totals in the checkpoint folder, dealt by size and not by word, so that a join shuffles them anew."""
+    return reliable_checkpoint(totals.hint("rebalance"))
+
+
 def attach_left_count(pairs: DataFrame) -> DataFrame:
     """Every pair with the ``c1`` of its first word; no row lost or added."""
-    return pairs.join(left_counts(pairs), ["corpus", "decade", "w1"]).select(*pairs.columns, "c1")
+    return pairs.join(_stored(left_counts(pairs)), ["corpus", "decade", "w1"]).select(*pairs.columns, "c1")
 
 
 def attach_right_count(pairs: DataFrame) -> DataFrame:
     """Every pair with the ``c2`` of its second word; no row lost or added."""
-    return pairs.join(right_counts(pairs), ["corpus", "decade", "w2"]).select(*pairs.columns, "c2")
+    return pairs.join(_stored(right_counts(pairs)), ["corpus", "decade", "w2"]).select(*pairs.columns, "c2")
 
 
 def attach_decade_total(pairs: DataFrame) -> DataFrame:
     """Every pair with its decade's total ``n``."""
     totals = decade_totals(pairs).select(*DECADE, "n")
-    return pairs.join(totals, DECADE).select(*pairs.columns, "n")
+    return pairs.join(F.broadcast(totals), DECADE).select(*pairs.columns, "n")
 
 
 def with_marginals(pairs: DataFrame) -> DataFrame:
     """Pairs with ``c1``, ``c2`` and ``n`` attached: the stored counts table."""
-    left = left_counts(pairs)
-    right = right_counts(pairs)
+    left = _stored(left_counts(pairs))
+    right = _stored(right_counts(pairs))
     totals = decade_totals(pairs).select(*DECADE, "n")
     return (
         pairs.join(left, ["corpus", "decade", "w1"])
         .join(right, ["corpus", "decade", "w2"])
-        .join(totals, DECADE)
+        .join(F.broadcast(totals), DECADE)
         .select(*COUNT_COLUMNS)
     )
 

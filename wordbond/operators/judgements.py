@@ -9,6 +9,8 @@ from wordbond.operators.ranking import global_position
 
 PAIR = ["corpus", "decade", "w1", "w2"]
 
+WHITESPACE = " \t\n\r\x0b\x0c"
+
 
 def consensus_labels(judged_pairs: DataFrame) -> DataFrame:
     """One row per judged ``(corpus, decade, w1, w2)`` with a majority label.
@@ -20,8 +22,8 @@ def consensus_labels(judged_pairs: DataFrame) -> DataFrame:
     votes = judged_pairs.select(
         F.lower("corpus").alias("corpus"),
         F.col("decade").cast("int").alias("decade"),
-        F.lower(F.trim("w1")).alias("w1"),
-        F.lower(F.trim("w2")).alias("w2"),
+        F.lower(F.btrim("w1", F.lit(WHITESPACE))).alias("w1"),
+        F.lower(F.btrim("w2", F.lit(WHITESPACE))).alias("w2"),
         "is_collocation",
     )
     tally = votes.groupBy(*PAIR).agg(

@@ -15,13 +15,9 @@ def fold_case(ngrams: DataFrame) -> DataFrame:
 
 def bucket_decade(ngrams: DataFrame) -> DataFrame:
     """Replace ``year`` by ``decade`` (truncating remainder: -15 -> -10)."""
-    cols = []
-    for name in ngrams.columns:
-        if name == "year":
-            cols.append(decade_of(F.col("year")).alias("decade"))
-        else:
-            cols.append(F.col(name))
-    return ngrams.select(*cols)
+    names = [c for c in ngrams.columns if c != "year"]
+    names.insert(names.index("w1"), "decade")
+    return ngrams.withColumn("decade", decade_of(F.col("year"))).select(*names)
 
 
 def sample_corpus(ngrams: DataFrame, fraction: float = 0.5, seed: int = 42) -> DataFrame:

@@ -44,6 +44,7 @@ def relative_npmi(scores: DataFrame, sums: DataFrame | None = None) -> DataFrame
     """
     if sums is None:
         sums = decade_npmi_sum(scores)
-    return scores.join(sums, DECADE).select(
+    # One row per corpus and decade: broadcasting it keeps the scored pairs where they are.
+    return scores.join(F.broadcast(sums), DECADE).select(
         *scores.columns, "npmi_sum", C.share(F.col("npmi"), F.col("npmi_sum")).alias("rel_npmi")
     )

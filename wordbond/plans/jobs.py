@@ -21,7 +21,7 @@ from wordbond.functions.arguments import ArgumentError, parse_threshold
 from wordbond.operators.records import malformed_records
 from wordbond.operators.scores import decade_npmi_sum, relative_npmi, score_npmi
 from wordbond.operators.selection import COLLOCATION_COLUMNS, PUBLISHED_MIN_NPMI, PUBLISHED_MIN_REL_NPMI, filter_collocations
-from wordbond.plans.pipeline import clean_records, counts_from_clean
+from wordbond.plans.pipeline import clean_records, corpora_of, counts_from_clean
 from wordbond.sources.corpus import lines_as_records, read_records, scan_sequencefile, scan_text
 from wordbond.sources.store import load_counts, load_scores, save_counts, save_scores, write_report
 
@@ -41,11 +41,17 @@ def read_corpus(spark: SparkSession, path: str, input_format: str = "parquet", c
     return lines_as_records(lines, corpus, path)
 
 
+def _read_selected(spark: SparkSession, path: str, more: str = "") -> DataFrame:
+    """Stored selected rows; the declared schema also holds where nothing was selected."""
+    schema = f"{more}corpus string, decade int, w1 string, w2 string, npmi double"
+    return spark.read.schema(schema).parquet(path).select(*[c.split()[0] for c in schema.split(", ")])
+
+
 def count_job(
     records: DataFrame,
     stopwords: DataFrame,
     counts_path: str,
-    corpora: Sequence[str] = ("heb",),
+    corpora: Sequence[str] | None = ("heb",),
     rejects_path: str | None = None,
 ) -> None:
     """Count step: records and stop lists to the stored counts table.
@@ -54,7 +60,7 @@ def count_job(
     decade; malformed records go to ``rejects_path`` when given. Refuses to
     overwrite an existing folder.
     """
-    corpora = list(corpora)
+    corpora = corpora_of(records) if corpora is None else list(corpora)
     # The counts are written right away, so they are not checkpointed first.
     counts = counts_from_clean(clean_records(records, stopwords, corpora), materialize=False)
     save_counts(counts, counts_path)
@@ -92,7 +98,7 @@ def select_job(
     selected = filter_collocations(relative_npmi(scores, sums), low, rel)
     selected_path = f"{report_path}/selected"
     selected.write.mode("errorifexists").partitionBy("corpus").parquet(selected_path)
-    stored = spark.read.parquet(selected_path).select(*COLLOCATION_COLUMNS)
+    stored = _read_selected(spark, selected_path)
     for corpus in corpora:
         write_report(stored.where(F.col("corpus") == corpus), f"{report_path}/text/{corpus}")
     return stored
@@ -121,28 +127,30 @@ def select_for_decades(
 # Runs: the three steps chained through a run folder, restartable.
 
 
-def _committed_attempt(spark: SparkSession, step_dir: str) -> str | None:
+def _committed_attempt(spark: SparkSession, step_dir: str, made_from: str | None = None) -> str | None:
+    """A committed attempt of a step, made from these inputs if they are given."""
     try:
-        rows = spark.read.schema("attempt string").json(f"{step_dir}/commit-*").collect()
+        rows = spark.read.schema("attempt string, made_from string").json(f"{step_dir}/commit-*").collect()
     except AnalysisException:
         return None
-    attempts = sorted(r["attempt"] for r in rows if r["attempt"])
+    attempts = sorted(r["attempt"] for r in rows if r["attempt"] and made_from in (None, r["made_from"]))
     return attempts[0] if attempts else None
 
 
-def _commit(spark: SparkSession, step_dir: str, attempt: str) -> None:
-    marker = spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
+def _commit(spark: SparkSession, step_dir: str, attempt: str, made_from: str) -> None:
+    marker = spark.createDataFrame([(attempt, made_from)], "attempt string, made_from string").coalesce(1)
     marker.write.mode("errorifexists").json(f"{step_dir}/commit-{uuid.uuid4().hex}")
 
 
-def _run_step(spark: SparkSession, run_dir: str, step: str, work) -> str:
+def run_step(spark: SparkSession, run_dir: str, step: str, made_from: str, work) -> str:
+    """The step's committed attempt for these inputs, or a new one that ``work`` fills."""
     step_dir = f"{run_dir}/{step}"
-    done = _committed_attempt(spark, step_dir)
+    done = _committed_attempt(spark, step_dir, made_from)
     if done is not None:
         return done
     attempt = f"{step_dir}/attempt-{uuid.uuid4().hex}"
     work(attempt)
-    _commit(spark, step_dir, attempt)
+    _commit(spark, step_dir, attempt, made_from)
     return attempt
 
 
@@ -165,24 +173,27 @@ def chained_extraction(
 
     ``args`` are the command-line arguments: an ignored first one, then
     ``min_npmi`` and ``min_rel_npmi`` as text. Steps already committed in
-    ``run_dir`` are reused, so calling this again on a stopped run resumes it.
+    ``run_dir`` from the same corpora and thresholds are reused, so calling this
+    again on a stopped run resumes it.
     A failing step raises and later steps do not run. Returns the selection.
     """
     low, rel = parse_run_arguments(args)
-    counts = _run_step(
+    counts = run_step(
         spark,
         run_dir,
         "counts",
+        ",".join(corpora),
         lambda out: count_job(records, stopwords, f"{out}/table", corpora, rejects_path=f"{out}/rejects"),
     )
-    scores = _run_step(spark, run_dir, "scores", lambda out: score_job(spark, f"{counts}/table", f"{out}/table"))
-    report = _run_step(
+    scores = run_step(spark, run_dir, "scores", counts, lambda out: score_job(spark, f"{counts}/table", f"{out}/table"))
+    report = run_step(
         spark,
         run_dir,
         "report",
+        f"{scores} {low!r} {rel!r}",
         lambda out: select_job(spark, f"{scores}/table", out, low, rel, list(corpora)),
     )
-    return spark.read.parquet(f"{report}/selected").select(*COLLOCATION_COLUMNS)
+    return _read_selected(spark, f"{report}/selected")
 
 
 def resume_extraction(
@@ -224,7 +235,7 @@ def request_reports(spark: SparkSession, requests: DataFrame, scores_path: str,
     passes = (F.col("npmi") >= F.col("min_npmi")) | F.coalesce(F.col("rel_npmi") >= F.col("min_rel_npmi"), F.lit(False))
     selected = shares.join(valid, "corpus").where(passes).select("request_id", *COLLOCATION_COLUMNS)
     selected.write.mode("errorifexists").partitionBy("request_id").parquet(f"{out_dir}/selected")
-    stored = spark.read.parquet(f"{out_dir}/selected").select("request_id", *COLLOCATION_COLUMNS)
+    stored = _read_selected(spark, f"{out_dir}/selected", "request_id bigint, ")
     (
         stored.orderBy(F.col("request_id"), *report_order())
         .select("request_id", report_line().alias("value"))
@@ -232,4 +243,7 @@ def request_reports(spark: SparkSession, requests: DataFrame, scores_path: str,
         .partitionBy("request_id")
         .text(f"{out_dir}/text")
     )
+    # People type the requests, so those that select nothing are few; each gets an empty report.
+    for row in valid.join(stored.select("request_id").distinct(), "request_id", "left_anti").select("request_id").distinct().collect():
+        spark.createDataFrame([], "value string").write.mode("errorifexists").text(f"{out_dir}/text/request_id={row['request_id']}")
     return stored

@@ -32,21 +32,26 @@ from wordbond.sources.stopwords import checked_stopwords
 CLEAN_COLUMNS = ["src_file", "rec_key", "corpus", "decade", "w1", "w2", "occurrences"]
 
 
+def corpora_of(rows: DataFrame) -> list[str]:
+    """The corpora that ``rows`` hold; only their names reach the driver."""
+    return sorted(r["corpus"] for r in rows.select("corpus").where("corpus is not null").distinct().collect())
+
+
 def clean_records(
     records: DataFrame,
     stopwords: DataFrame,
-    corpora: Sequence[str],
+    corpora: Sequence[str] | None = None,
     sample_fraction: float | None = None,
     sample_seed: int = 42,
 ) -> DataFrame:
-    """Distinct parsed records of ``corpora`` after case folding and stop-word removal.
+    """Distinct parsed records of ``corpora`` (all in ``records`` by default), folded and without stop words.
 
     ``records`` has ``src_file, rec_key, corpus, line``; ``stopwords`` has
     ``corpus, word``. A corpus without a stop list is an error. With
     ``sample_fraction`` the records are first sampled as in
     :func:`wordbond.operators.prepare.sample_corpus`, on the words as parsed.
     """
-    corpora = list(corpora)
+    corpora = corpora_of(records) if corpora is None else list(corpora)
     stops, small = checked_stopwords(stopwords, corpora)
     parsed = parse_ngrams(records.where(records["corpus"].isin(corpora)), deduplicate=False)
     if sample_fraction is not None:

@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 from wordbond.functions.columns import decade_of
 from wordbond.operators import analysis, approx, counts, judgements, prepare, records, requests, scores, selection
 from wordbond.plans import incremental, jobs, pipeline
-from wordbond.session import scratch_path
+from wordbond.session import reliable_checkpoint, scratch_path
 from wordbond.sources.corpus import read_records
 from wordbond.sources.stopwords import checked_stopwords, load_stopwords
 from wordbond.sources.store import load_counts, load_scores, save_counts, save_scores
 
-CORPORA = ("heb", "eng")
-
 
 def _records(spark: SparkSession, d: str) -> DataFrame:
     return read_records(spark, f"{d}/gram_records.parquet")
@@ -32,27 +30,27 @@ def _stopwords(spark: SparkSession, d: str) -> DataFrame:
     return load_stopwords(spark.read.parquet(f"{d}/stop_lists.parquet"))
 
 
-def _clean(spark, d, corpora=CORPORA, sample_fraction=None):
+def _clean(spark, d, corpora=None, sample_fraction=None):
     return pipeline.clean_records(_records(spark, d), _stopwords(spark, d), corpora, sample_fraction)
 
 
-def _pairs(spark, d, corpora=CORPORA):
+def _pairs(spark, d, corpora=None):
     return counts.pair_counts(_clean(spark, d, corpora))
 
 
-def _counts(spark, d, corpora=CORPORA):
+def _counts(spark, d, corpora=None):
     return pipeline.counts_from_clean(_clean(spark, d, corpora))
 
 
-def _scores(spark, d, corpora=CORPORA):
+def _scores(spark, d, corpora=None):
     return scores.score_npmi(_counts(spark, d, corpora))
 
 
-def _shares(spark, d, corpora=CORPORA):
+def _shares(spark, d, corpora=None):
     return scores.relative_npmi(_scores(spark, d, corpora))
 
 
-def _selected(spark, d, corpora=CORPORA):
+def _selected(spark, d, corpora=None):
     return selection.filter_collocations(_shares(spark, d, corpora))
 
 
@@ -141,11 +139,11 @@ def count_grouping_sets(spark: SparkSession, d: str) -> DataFrame:
 
 
 def attach_left_count(spark: SparkSession, d: str) -> DataFrame:
-    return counts.attach_left_count(_pairs(spark, d))
+    return counts.attach_left_count(reliable_checkpoint(_pairs(spark, d)))
 
 
 def attach_right_count(spark: SparkSession, d: str) -> DataFrame:
-    return counts.attach_right_count(_pairs(spark, d))
+    return counts.attach_right_count(reliable_checkpoint(_pairs(spark, d)))
 
 
 def attach_decade_total(spark: SparkSession, d: str) -> DataFrame:
@@ -235,14 +233,14 @@ def store_scores(spark: SparkSession, d: str) -> DataFrame:
 
 def _stored_scores(spark: SparkSession, d: str) -> str:
     root = scratch_path(spark, "steps")
-    jobs.count_job(_records(spark, d), _stopwords(spark, d), f"{root}/counts", CORPORA, f"{root}/rejects")
+    jobs.count_job(_records(spark, d), _stopwords(spark, d), f"{root}/counts", None, f"{root}/rejects")
     jobs.score_job(spark, f"{root}/counts", f"{root}/scores")
     return f"{root}/scores"
 
 
 def count_job(spark: SparkSession, d: str) -> DataFrame:
     root = scratch_path(spark, "count-job")
-    jobs.count_job(_records(spark, d), _stopwords(spark, d), f"{root}/counts", CORPORA, f"{root}/rejects")
+    jobs.count_job(_records(spark, d), _stopwords(spark, d), f"{root}/counts", None, f"{root}/rejects")
     return load_counts(spark, f"{root}/counts")
 
 
@@ -326,7 +324,7 @@ def word_collocates(spark: SparkSession, d: str) -> DataFrame:
 
 def stopword_impact(spark: SparkSession, d: str) -> DataFrame:
     prepared = prepare.bucket_decade(prepare.fold_case(_parsed(spark, d)))
-    stops, small = checked_stopwords(_stopwords(spark, d), list(CORPORA))
+    stops, small = checked_stopwords(_stopwords(spark, d), pipeline.corpora_of(_records(spark, d)))
     return analysis.stopword_impact(prepared, stops, small)
 
 

@@ -2,21 +2,24 @@
 
 Layout under a state root, for any number of tables updated together::
 
-    <table>/gen=<g>/corpus=<c>/decade=<d>/part-*.parquet   rows of the touched decades
-    touched/gen=<g>/part-*.parquet                         (corpus, decade) replaced by g
-    commits/gen=<g>/part-*.json                            written last: g is visible
+    <table>/attempt=<a>/gen=<g>/corpus=<c>/decade=<d>/part-*.parquet   rows of the touched decades
+    touched/attempt=<a>/gen=<g>/part-*.parquet                         (corpus, decade) replaced by g
+    commits/<a>/part-*.json                                            written last: attempt a is generation g
 
 A reader takes, for every decade, the rows of the newest committed generation
 that touched it. An update therefore replaces exactly the decades it touches (a
 touched decade may become empty) and leaves every other decade's files as they
-are. A generation whose writer stopped before its commit marker is never read,
-so a restarted update simply writes a new generation. Tables that only grow
+are. Every update writes into folders of its own attempt, which only its commit marker
+makes part of the table. What a stopped update left behind is never read and never in the
+way of the next one. Tables that only grow
 (such as a ledger of applied records) are read as the union of all committed
 generations instead.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +28,18 @@ from pyspark.sql import types as T
 DECADE = ["corpus", "decade"]
 
 
-def committed_generations(spark: SparkSession, root: str) -> list[int]:
-    """Committed generation numbers under ``root`` (empty if none)."""
+def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """The committed attempt of each generation under ``root``, in order (empty if none)."""
     try:
-        rows = spark.read.schema("gen int").json(f"{root}/commits").select("gen").distinct().collect()
+        rows = spark.read.schema("gen int, attempt string").json(f"{root}/commits/*").collect()
     except AnalysisException:
-        return []
-    return sorted(r["gen"] for r in rows if r["gen"] is not None)
+        return {}
+    return dict(sorted((r["gen"], r["attempt"]) for r in rows if r["gen"] is not None))
+
+
+def committed_generations(spark: SparkSession, root: str) -> list[int]:
+    """Committed generation numbers under ``root`` (empty if none)."""
+    return list(committed_attempts(spark, root))
 
 
 def write_generation(root: str, touched: DataFrame, by_decade: dict[str, DataFrame], growing: dict[str, DataFrame] | None = None) -> int:
@@ -45,27 +53,30 @@ def write_generation(root: str, touched: DataFrame, by_decade: dict[str, DataFra
     spark = touched.sparkSession
     done = committed_generations(spark, root)
     gen = (max(done) + 1) if done else 0
+    attempt = uuid.uuid4().hex
     for name, rows in by_decade.items():
         # Few files per decade; adaptive execution splits a decade that is large.
         (
             rows.hint("rebalance", *DECADE)
             .write.mode("errorifexists")
             .partitionBy(*DECADE)
-            .parquet(f"{root}/{name}/gen={gen}")
+            .parquet(f"{root}/{name}/attempt={attempt}/gen={gen}")
         )
     for name, rows in (growing or {}).items():
         writer = rows.write.mode("errorifexists")
         if "corpus" in rows.columns:
             writer = writer.partitionBy("corpus")
-        writer.parquet(f"{root}/{name}/gen={gen}")
-    touched.select(*DECADE).distinct().write.mode("errorifexists").parquet(f"{root}/touched/gen={gen}")
-    spark.createDataFrame([(gen,)], "gen int").coalesce(1).write.mode("errorifexists").json(f"{root}/commits/gen={gen}")
+        writer.parquet(f"{root}/{name}/attempt={attempt}/gen={gen}")
+    touched.select(*DECADE).distinct().write.mode("errorifexists").parquet(f"{root}/touched/attempt={attempt}/gen={gen}")
+    marker = spark.createDataFrame([(gen, attempt)], "gen int, attempt string").coalesce(1)
+    marker.write.mode("errorifexists").json(f"{root}/commits/{attempt}")
     return gen
 
 
 def _with_gen(spark: SparkSession, root: str, name: str, schema: T.StructType, gens: list[int]) -> DataFrame:
     full = T.StructType(schema.fields + [T.StructField("gen", T.IntegerType())])
-    return spark.read.schema(full).option("basePath", f"{root}/{name}").parquet(*[f"{root}/{name}/gen={g}" for g in gens])
+    attempts = committed_attempts(spark, root)
+    return spark.read.schema(full).option("basePath", f"{root}/{name}").parquet(*[f"{root}/{name}/attempt={attempts[g]}/gen={g}" for g in gens])
 
 
 def read_current(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:

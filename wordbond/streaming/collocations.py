@@ -94,7 +94,7 @@ def start_stream(
     stopwords: DataFrame,
     state_root: str,
     checkpoint_location: str,
-    corpora: Sequence[str] = ("heb", "eng"),
+    corpora: Sequence[str] | None = None,
     score: bool = False,
     min_npmi: object = PUBLISHED_MIN_NPMI,
     min_rel_npmi: object = PUBLISHED_MIN_REL_NPMI,
@@ -109,7 +109,7 @@ def start_stream(
     """
     low = parse_threshold(min_npmi, "min_npmi")
     rel = parse_threshold(min_rel_npmi, "min_rel_npmi")
-    writer = records.writeStream.foreachBatch(_merge_batch(stopwords, list(corpora), state_root, score, low, rel))
+    writer = records.writeStream.foreachBatch(_merge_batch(stopwords, corpora, state_root, score, low, rel))
     writer = writer.option("checkpointLocation", checkpoint_location)
     if available_now:
         writer = writer.trigger(availableNow=True)
