@@ -63,6 +63,9 @@ CASES = [
     ("write_report", q.write_report, sql.HEBREW_REPORT_SQL),
     ("chained_extraction", q.chained_extraction, sql.HEBREW_SELECTION_SQL),
     ("ingest_corpus", q.ingest_corpus, sql.PARSED_NGRAMS_SQL),
+    ("word_usage_change", q.word_usage_change, sql.USAGE_CHANGE_SQL),
+    ("multiword_phrases", q.multiword_phrases, sql.PHRASES_SQL),
+    ("measure_comparison", q.measure_comparison, sql.MEASURES_SQL),
     ("dedupe_replayed_records", q.dedupe_replayed_records, sql.RECORD_DELIVERIES_SQL),
 ]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordbond.operators.ranking import global_position
@@ -106,6 +106,57 @@ def learn_npmi_threshold(labels: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+#: Values closer together than this count as equal.
+TIE = 1e-7
+
+
+def association_measures(scores: DataFrame) -> dict[str, Column]:
+    """The measures that are compared, by name, from a pair's counts and scores."""
+    c12, c1, c2, n = (F.col(c).cast("double") for c in ("c12", "c1", "c2", "n"))
+    # Observed and expected counts of: both words, only the first, only the second, neither.
+    cells = [
+        (c12, c1 * c2 / n),
+        (c1 - c12, c1 * (n - c2) / n),
+        (c2 - c12, (n - c1) * c2 / n),
+        (n - c1 - c2 + c12, (n - c1) * (n - c2) / n),
+    ]
+    parts = [F.when(seen != 0, seen * F.ln(seen / expected)).otherwise(F.lit(0.0)) for seen, expected in cells]
+    return {
+        "pmi": scores["pmi"],
+        "npmi": scores["npmi"],
+        "t_score": (c12 - c1 * c2 / n) / F.sqrt(c12),
+        "dice": 2 * c12 / (c1 + c2),
+        "log_likelihood": 2 * (parts[0] + parts[1] + parts[2] + parts[3]),
+    }
+
+
+def measure_comparison(labels: DataFrame, scores: DataFrame) -> DataFrame:
+    """How well each association measure ranks judged collocations above the other judged pairs.
+
+    ``auc`` is the share of couples of a positive and a negative example in which the
+    positive has the higher value, ties counting half; NULL if a label is missing. Every
+    positive asks twice how many negatives lie below it, once with and once without its
+    ties. One sort answers all of them, so no couple is ever formed.
+    """
+    measures = F.explode(F.array(*[F.struct(F.lit(k).alias("measure"), v.alias("value")) for k, v in association_measures(scores).items()]))
+    examples = labels.join(scores.select(*PAIR, measures.alias("_m")), PAIR).select("corpus", "_m.*", "label")
+    place = lambda value, kind: F.struct(value.alias("at"), F.lit(kind).alias("kind"))
+    # At the same place the question with ties comes before the negatives, the one without comes after.
+    value = F.col("value")
+    places = F.when(F.col("label"), F.array(place(value + TIE, 0), place(value - TIE, 2))).otherwise(F.array(place(value, 1)))
+    events = examples.select("corpus", "measure", F.inline(places)).withColumn("_asks", F.col("kind") != 1)
+    order = [F.col("at"), F.col("kind")]
+    ranked = global_position(events, ["corpus", "measure"], order, "_all")
+    ranked = global_position(ranked, ["corpus", "measure", "_asks"], order, "_same")
+    sums = ranked.groupBy("corpus", "measure").agg(
+        F.count_if(F.col("kind") == 0).alias("positives"),
+        F.count_if(F.col("kind") == 1).alias("negatives"),
+        F.sum(F.when(F.col("_asks"), F.col("_all") - F.col("_same"))).alias("_below"),
+    )
+    couples = F.col("positives").cast("double") * F.col("negatives")
+    return sums.select("corpus", "measure", "positives", "negatives", F.when(couples > 0, F.col("_below") / (2 * couples)).alias("auc"))
+
+
 FEATURES = ["log_c12", "log_c1", "log_c2", "log_n", "pmi", "npmi", "rel_npmi_scaled"]
 
 

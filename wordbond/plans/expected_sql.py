@@ -315,3 +315,56 @@ FROM f1 GROUP BY corpus"""
 
 HEAVY_PAIRS_SQL = COLLOCATION_STEPS_SQL + """
 SELECT corpus, decade, w1, w2, c12 AS est_c12 FROM counts WHERE c12 >= 0.001 * n"""
+
+USAGE_CHANGE_SQL = COLLOCATION_STEPS_SQL + """,
+profile AS (
+  SELECT corpus, decade, w1 AS word, 'right' AS side, w2 AS partner, npmi FROM scores WHERE npmi > 1e-9
+  UNION ALL SELECT corpus, decade, w2, 'left', w1, npmi FROM scores WHERE npmi > 1e-9),
+sizes AS (
+  SELECT corpus, decade, word, count(*) AS partners, sqrt(sum(npmi * npmi)) AS length FROM profile GROUP BY corpus, decade, word),
+common AS (
+  SELECT a.corpus, a.decade, a.word, count(*) AS partners, sum(a.npmi * b.npmi) AS product
+  FROM profile a JOIN profile b ON b.corpus = a.corpus AND b.decade = a.decade - 10
+   AND b.word = a.word AND b.side = a.side AND b.partner = a.partner
+  GROUP BY a.corpus, a.decade, a.word)
+SELECT s.corpus, s.decade, s.word, CAST(s.partners AS BIGINT) AS partners, CAST(p.partners AS BIGINT) AS prev_partners,
+       CAST(coalesce(c.partners, 0) AS BIGINT) AS shared_partners, coalesce(c.product / (s.length * p.length), 0) AS similarity
+FROM sizes s JOIN sizes p ON p.corpus = s.corpus AND p.decade = s.decade - 10 AND p.word = s.word
+LEFT JOIN common c ON c.corpus = s.corpus AND c.decade = s.decade AND c.word = s.word"""
+
+PHRASES_SQL = "WITH chosen AS (" + BOOK_SELECTION_SQL + """),
+books AS (SELECT DISTINCT volume_id, corpus, pub_year, body FROM volumes WHERE pub_year IS NOT NULL AND body IS NOT NULL),
+rows AS (SELECT volume_id, corpus, pub_year, unnest(string_split(body, chr(10))) AS text,
+                generate_subscripts(string_split(body, chr(10)), 1) AS line FROM books),
+words AS (SELECT volume_id, corpus, CAST(pub_year - pub_year % 10 AS INTEGER) AS decade, line,
+                 regexp_extract_all(lower(text), '[^ \\t\\r]+') AS t FROM rows),
+couples AS (SELECT volume_id, corpus, decade, line, generate_subscripts(t[2:len(t)], 1) AS place,
+                   unnest(t[1:len(t) - 1]) AS w1, unnest(t[2:len(t)]) AS w2 FROM words WHERE len(t) >= 2),
+linked AS (SELECT c.*, place - row_number() OVER (PARTITION BY volume_id, line ORDER BY place) AS run
+           FROM couples c SEMI JOIN chosen s ON s.corpus = c.corpus AND s.decade = c.decade AND s.w1 = c.w1 AND s.w2 = c.w2),
+runs AS (SELECT volume_id, corpus, decade, first(w1 ORDER BY place) || ' ' || string_agg(w2, ' ' ORDER BY place) AS phrase, count(*) + 1 AS words
+         FROM linked GROUP BY volume_id, corpus, decade, line, run)
+SELECT corpus, decade, phrase, CAST(words AS INTEGER) AS words, CAST(count(*) AS BIGINT) AS occurrences,
+       CAST(count(DISTINCT volume_id) AS BIGINT) AS volumes
+FROM runs GROUP BY corpus, decade, phrase, words"""
+
+MEASURES_SQL = COLLOCATION_STEPS_SQL + "," + CONSENSUS_SQL + """,
+examples AS (
+  SELECT corpus, label, pmi, npmi, c12::DOUBLE AS a, c1::DOUBLE AS b, c2::DOUBLE AS c, n::DOUBLE AS n
+  FROM labels JOIN scores USING (corpus, decade, w1, w2)),
+valued AS (
+  SELECT corpus, label, 'pmi' AS measure, pmi AS v FROM examples
+  UNION ALL SELECT corpus, label, 'npmi', npmi FROM examples
+  UNION ALL SELECT corpus, label, 't_score', (a - b * c / n) / sqrt(a) FROM examples
+  UNION ALL SELECT corpus, label, 'dice', 2 * a / (b + c) FROM examples
+  UNION ALL SELECT corpus, label, 'log_likelihood', 2 * (
+    a * ln(a / (b * c / n))
+    + CASE WHEN b = a THEN 0 ELSE (b - a) * ln((b - a) / (b * (n - c) / n)) END
+    + CASE WHEN c = a THEN 0 ELSE (c - a) * ln((c - a) / ((n - b) * c / n)) END
+    + CASE WHEN n - b - c + a = 0 THEN 0 ELSE (n - b - c + a) * ln((n - b - c + a) / ((n - b) * (n - c) / n)) END) FROM examples),
+couples AS (
+  SELECT p.corpus, p.measure, avg(CASE WHEN abs(p.v - q.v) < 1e-7 THEN 0.5 WHEN p.v > q.v THEN 1 ELSE 0 END) AS auc
+  FROM valued p JOIN valued q USING (corpus, measure) WHERE p.label AND NOT q.label GROUP BY p.corpus, p.measure)
+SELECT v.corpus, v.measure, CAST(count_if(v.label) AS BIGINT) AS positives, CAST(count_if(NOT v.label) AS BIGINT) AS negatives,
+       any_value(c.auc) AS auc
+FROM valued v LEFT JOIN couples c USING (corpus, measure) GROUP BY v.corpus, v.measure"""

@@ -11,7 +11,8 @@ attempt folder; output of an interrupted attempt is never read.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from wordbond.operators.scores import decade_npmi_sum, relative_npmi, score_npmi
 from wordbond.operators.selection import COLLOCATION_COLUMNS, PUBLISHED_MIN_NPMI, PUBLISHED_MIN_REL_NPMI, filter_collocations
 from wordbond.plans.pipeline import clean_records, corpora_of, counts_from_clean
 from wordbond.sources.corpus import lines_as_records, read_records, scan_sequencefile, scan_text
+from wordbond.sources.stopwords import read_stopword_file
 from wordbond.sources.store import load_counts, load_scores, save_counts, save_scores, write_report
 
 STEPS = ("counts", "scores", "report")
@@ -69,6 +71,23 @@ def count_job(
         rejects.write.mode("errorifexists").partitionBy("corpus").parquet(rejects_path)
 
 
+def count_files(
+    spark: SparkSession,
+    corpora: Mapping[str, tuple[str, str]],
+    counts_path: str,
+    input_format: str = "sequencefile",
+) -> None:
+    """Count step from paths alone.
+
+    ``corpora`` names each corpus's shards and its stop-word file. ``input_format`` is
+    that of the shards, as in :func:`read_corpus`. Every stored line counts. A missing
+    path is an error.
+    """
+    records = [read_corpus(spark, shards, input_format, corpus) for corpus, (shards, _) in corpora.items()]
+    lists = [read_stopword_file(spark, stops, corpus) for corpus, (_, stops) in corpora.items()]
+    count_job(reduce(DataFrame.union, records), reduce(DataFrame.union, lists), counts_path, list(corpora))
+
+
 def score_job(spark: SparkSession, counts_path: str, scores_path: str) -> None:
     """Scoring step: stored counts to stored unrounded scores of every pair."""
     save_scores(score_npmi(load_counts(spark, counts_path)), scores_path)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond.functions.columns import decade_of
-from wordbond.operators import analysis, approx, counts, judgements, prepare, records, requests, scores, selection
+from wordbond.operators import analysis, approx, company, counts, judgements, prepare, records, requests, scores, selection
 from wordbond.plans import incremental, jobs, pipeline
 from wordbond.session import reliable_checkpoint, scratch_path
 from wordbond.sources.corpus import read_records
@@ -322,6 +322,16 @@ def word_collocates(spark: SparkSession, d: str) -> DataFrame:
     return analysis.word_collocates(scores.score_npmi(table), "heb", word)
 
 
+def word_usage_change(spark: SparkSession, d: str) -> DataFrame:
+    """How alike each word's partners are from one decade to the next."""
+    return company.word_usage_change(_scores(spark, d))
+
+
+def multiword_phrases(spark: SparkSession, d: str) -> DataFrame:
+    """Longer fixed phrases of the books: runs of neighbouring collocations."""
+    return company.multiword_phrases(_volumes(spark, d), volume_collocations(spark, d))
+
+
 def stopword_impact(spark: SparkSession, d: str) -> DataFrame:
     prepared = prepare.bucket_decade(prepare.fold_case(_parsed(spark, d)))
     stops, small = checked_stopwords(_stopwords(spark, d), pipeline.corpora_of(_records(spark, d)))
@@ -367,6 +377,11 @@ def learn_npmi_threshold(spark: SparkSession, d: str) -> DataFrame:
     return judgements.learn_npmi_threshold(_labels(spark, d), _scores(spark, d))
 
 
+def measure_comparison(spark: SparkSession, d: str) -> DataFrame:
+    """NPMI beside other association measures, by how well they rank judged pairs."""
+    return judgements.measure_comparison(_labels(spark, d), _scores(spark, d))
+
+
 def collocation_classifier(spark: SparkSession, d: str) -> DataFrame:
     """Train on consensus-labelled pairs, then score every pair of both corpora."""
     features = judgements.pair_features(_shares(spark, d))
