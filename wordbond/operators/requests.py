@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordbond.functions.columns import numeric_argument
+from wordbond.operators.ranking import global_position
+from wordbond.operators.scores import DECADE
 
 KNOWN_CORPORA = ("heb", "eng")
-# Request lists up to this many rows are broadcast to the scoring tasks.
-BROADCAST_REQUESTS = 10_000
+THRESHOLDS = ["corpus", "min_npmi", "min_rel_npmi"]
 
 
 def run_request_validation(requests: DataFrame, corpora=KNOWN_CORPORA) -> DataFrame:
@@ -42,28 +43,55 @@ def run_request_validation(requests: DataFrame, corpora=KNOWN_CORPORA) -> DataFr
     )
 
 
+def pairs_reaching(shares: DataFrame, asked: DataFrame, score: str, threshold: str) -> DataFrame:
+    """How many pairs of a decade have a ``score`` of at least each ``threshold`` asked for.
+
+    Scores and distinct thresholds are sorted together, best first. A threshold's position,
+    less the thresholds up to it, is the number of pairs that reach it.
+    """
+    cuts = asked.select(*DECADE, F.col(threshold).alias("value"), F.lit(1).alias("cut")).distinct()
+    values = shares.where(F.col(score).isNotNull()).select(*DECADE, F.col(score).alias("value"), F.lit(0).alias("cut"))
+    placed = global_position(values.union(cuts), DECADE, [F.desc("value"), F.asc("cut")]).where("cut = 1")
+    cuts_so_far = F.row_number().over(Window.partitionBy(*DECADE).orderBy(F.desc("value")))
+    return placed.select(*DECADE, F.col("value").alias(threshold), (F.col("position") - cuts_so_far).alias(f"{score}_passes"))
+
+
 def threshold_sweep(shares: DataFrame, valid_requests: DataFrame) -> DataFrame:
     """Selected-pair counts per request and decade, split by which test passes.
 
-    Requests are joined to the scored pairs of their corpus on ``corpus``, so
-    each pair is tested against every request of its corpus in one pass and the
-    per-decade counts are aggregated in the same task before any shuffle.
-    The request list is broadcast only after counting it. Decades with no
-    selected pair still get a row with zeros.
+    The pairs are sorted once for each of the two tests, however many requests there are.
+    Within a decade the relative score rises with NPMI, or falls where the decade's sum is
+    negative, so the pairs that pass both tests follow from the two counts. Decades with
+    no selected pair still get a row with zeros.
     """
-    reqs = valid_requests.select("request_id", "corpus", "min_npmi", "min_rel_npmi")
-    if reqs.count() <= BROADCAST_REQUESTS:
-        reqs = F.broadcast(reqs)
-    tested = shares.select("corpus", "decade", "npmi", "rel_npmi").join(reqs, "corpus")
-    absolute = F.col("npmi") >= F.col("min_npmi")
-    relative = F.coalesce(F.col("rel_npmi") >= F.col("min_rel_npmi"), F.lit(False))
-
-    def count_if(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
-
-    return tested.groupBy("request_id", "corpus", "decade").agg(
-        count_if(absolute | relative).alias("selected"),
-        count_if(absolute & ~relative).alias("absolute_only"),
-        count_if(~absolute & relative).alias("relative_only"),
-        count_if(absolute & relative).alias("both"),
+    decades = shares.groupBy(*DECADE).agg(F.count(F.lit(1)).alias("pairs"), F.max("npmi_sum").alias("npmi_sum"))
+    # One row per corpus and decade is broadcast.
+    asked = valid_requests.select("request_id", *THRESHOLDS).distinct().join(F.broadcast(decades), "corpus")
+    counted = asked.join(pairs_reaching(shares, asked, "npmi", "min_npmi"), [*DECADE, "min_npmi"]).join(
+        pairs_reaching(shares, asked, "rel_npmi", "min_rel_npmi"), [*DECADE, "min_rel_npmi"]
+    )
+    absolute, relative = F.col("npmi_passes"), F.col("rel_npmi_passes")
+    from_opposite_ends = F.greatest(absolute + relative - F.col("pairs"), F.lit(0))
+    both = F.when(F.col("npmi_sum") < 0, from_opposite_ends).otherwise(F.least(absolute, relative))
+    return counted.withColumn("both", both.cast("bigint")).select(
+        "request_id",
+        *DECADE,
+        (absolute + relative - F.col("both")).alias("selected"),
+        (absolute - F.col("both")).alias("absolute_only"),
+        (relative - F.col("both")).alias("relative_only"),
+        "both",
     )
+
+
+def request_selections(shares: DataFrame, valid_requests: DataFrame) -> DataFrame:
+    """The pairs that each request selects, as ``request_id`` beside the columns of ``shares``.
+
+    Equal thresholds are tested once. Pairs and thresholds meet in as many slots as there
+    are shuffle partitions, since a corpus alone would be one task.
+    """
+    slots = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tests = valid_requests.select(*THRESHOLDS).distinct().withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+    dealt = shares.withColumn("slot", F.pmod(F.xxhash64("decade", "w1", "w2"), F.lit(slots)).cast("int"))
+    passes = (F.col("npmi") >= F.col("min_npmi")) | F.coalesce(F.col("rel_npmi") >= F.col("min_rel_npmi"), F.lit(False))
+    chosen = dealt.join(tests, ["corpus", "slot"]).where(passes)
+    return chosen.join(valid_requests.select("request_id", *THRESHOLDS), THRESHOLDS).select("request_id", *shares.columns)

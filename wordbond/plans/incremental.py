@@ -32,7 +32,7 @@ PAIR_SUMS_SCHEMA = T.StructType(
         T.StructField("total", T.LongType()),
     ]
 )
-LEDGER_SCHEMA = T.StructType([T.StructField("src_file", T.StringType()), T.StructField("rec_key", T.LongType())])
+LEDGER_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("src_file", T.StringType()), T.StructField("rec_key", T.LongType())])
 DECADE_SCHEMA = T.StructType([T.StructField("corpus", T.StringType()), T.StructField("decade", T.IntegerType())])
 TYPED_SCHEMA = T.StructType(
     [
@@ -61,22 +61,24 @@ def current_counts(spark: SparkSession, state_root: str) -> DataFrame:
     return G.read_current(spark, state_root, "counts", COUNTS_SCHEMA)
 
 
-# Batches naming up to this many shard files read only those files' ledger rows.
-LEDGER_FILTER_LIMIT = 10_000
+# The ledger's rows are dealt into this many buckets by shard file.
+LEDGER_BUCKETS = 1024
+
+
+def _ledger_rows(records: DataFrame) -> DataFrame:
+    """The ids of ``records`` with their ledger bucket, in the ledger's order."""
+    bucket = F.pmod(F.xxhash64("src_file"), F.lit(LEDGER_BUCKETS)).cast("int")
+    return records.select(bucket.alias("bucket"), *RECORD_ID).sortWithinPartitions("bucket", *RECORD_ID)
 
 
 def _ledger_for(records: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ledger rows that can match ``records``: those of the same shard files.
+    """The ledger rows that can match ``records``: those of the same buckets.
 
-    Ledger files are sorted by shard file, so the shard-name filter is pushed to
-    the Parquet scan and skips row groups of other shards; the ledger read per
-    batch then grows with the batch, not with everything applied before. Only the
-    batch's distinct shard names (one short string per file) reach the driver.
+    Ledger files are sorted by bucket, so the filter is pushed to the Parquet scan and
+    skips row groups of other buckets. Only bucket numbers reach the driver.
     """
-    names = records.select("src_file").distinct().limit(LEDGER_FILTER_LIMIT + 1).collect()
-    if len(names) > LEDGER_FILTER_LIMIT:
-        return ledger
-    return ledger.where(F.col("src_file").isin([r["src_file"] for r in names]))
+    buckets = _ledger_rows(records).select("bucket").distinct().collect()
+    return ledger.where(F.col("bucket").isin([r["bucket"] for r in buckets])).drop("bucket")
 
 
 def merge_new_records(
@@ -115,7 +117,7 @@ def merge_new_records(
         state_root,
         touched,
         {"pair_sums": sums, "counts": with_marginals(pairs)},
-        {"ledger": fresh.select(*RECORD_ID).sortWithinPartitions(*RECORD_ID)},
+        {"ledger": _ledger_rows(fresh)},
     )
     return touched
 

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from wordbond.functions.arguments import ArgumentError, parse_threshold
 from wordbond.operators.records import malformed_records
+from wordbond.operators.requests import request_selections, run_request_validation
 from wordbond.operators.scores import decade_npmi_sum, relative_npmi, score_npmi
-from wordbond.operators.selection import COLLOCATION_COLUMNS, PUBLISHED_MIN_NPMI, PUBLISHED_MIN_REL_NPMI, filter_collocations
+from wordbond.operators.selection import COLLOCATION_COLUMNS, PUBLISHED_MIN_NPMI, PUBLISHED_MIN_REL_NPMI, filter_collocations, report_line, report_order
 from wordbond.plans.pipeline import clean_records, corpora_of, counts_from_clean
 from wordbond.sources.corpus import lines_as_records, read_records, scan_sequencefile, scan_text
 from wordbond.sources.stopwords import read_stopword_file
@@ -237,22 +238,15 @@ def request_reports(spark: SparkSession, requests: DataFrame, scores_path: str,
 
     Invalid requests are written with their reason to ``out_dir/invalid`` and
     produce nothing else. The selected rows of all valid requests are computed
-    in one job (requests are broadcast after a size check, scores are read once)
-    and written partitioned by request, as Parquet under ``out_dir/selected``
+    in one job, which tests equal thresholds once, and written partitioned by request, as Parquet under ``out_dir/selected``
     and as one text report per request under ``out_dir/text/request_id=<id>``.
     Returns ``request_id, corpus, decade, w1, w2, npmi``.
     """
-    from wordbond.operators.requests import BROADCAST_REQUESTS, run_request_validation
-    from wordbond.operators.selection import report_line, report_order
-
     checked = run_request_validation(requests)
     checked.where(~F.col("valid")).write.mode("errorifexists").parquet(f"{out_dir}/invalid")
     valid = checked.where(F.col("valid")).select("request_id", "corpus", "min_npmi", "min_rel_npmi")
-    if valid.count() <= BROADCAST_REQUESTS:
-        valid = F.broadcast(valid)
     shares = relative_npmi(load_scores(spark, scores_path))
-    passes = (F.col("npmi") >= F.col("min_npmi")) | F.coalesce(F.col("rel_npmi") >= F.col("min_rel_npmi"), F.lit(False))
-    selected = shares.join(valid, "corpus").where(passes).select("request_id", *COLLOCATION_COLUMNS)
+    selected = request_selections(shares, valid).select("request_id", *COLLOCATION_COLUMNS)
     selected.write.mode("errorifexists").partitionBy("request_id").parquet(f"{out_dir}/selected")
     stored = _read_selected(spark, f"{out_dir}/selected", "request_id bigint, ")
     (
