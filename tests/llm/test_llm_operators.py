@@ -68,6 +68,8 @@ def test_bpe_equals_the_tokenizer_library_and_decodes_to_the_text(docs, texts, n
     for i, text in texts.items():
         ids = np.array(library.encode_ordinary(text or ""), "<u4")
         assert (got[i]["n_tokens"], got[i]["ids_sha256"], got[i]["decoded_sha256"]) == (len(ids), _sha(ids.tobytes()), _sha(text or ""))
+    apart = _by_id(bpe.decode(bpe.encode(docs, ranks), ranks))
+    assert all(bytes(apart[i]["decoded"]) == (text or "").encode() for i, text in texts.items())
     assert bpe.round_trip(none, ranks).count() == 0
 
 

@@ -167,6 +167,30 @@ def _stretches(texts: list[str]) -> Iterator[list[str]]:
         yield texts[first:]
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], ranks_file: bytes, pattern: str) -> Iterator[pa.RecordBatch]:
+    known = _remembered(ranks_file)
+    find = regex.compile(pattern).findall
+    for batch in batches:
+        packed = []
+        for texts in _stretches([x or "" for x in batch.column("text").to_pylist()]):
+            pieces = [find(x) for x in texts]
+            ids = known.learn(set().union(*pieces)).__getitem__
+            packed += [b"".join(map(ids, x)) for x in pieces]
+        counts = pa.array([len(x) // 4 for x in packed], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), counts, pa.array(packed, pa.binary())], ["doc_id", "n_tokens", "token_ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks_file: bytes) -> Iterator[pa.RecordBatch]:
+    token = _remembered(ranks_file).ranks.token
+    for batch in batches:
+        texts = [b"".join([token[i] for i in np.frombuffer(x, "<u4").tolist()]) for x in batch.column("token_ids").to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+
+
+def _encoded_columns(docs: DataFrame) -> str:
+    return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, token_ids binary"
+
+
 def encode(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Token ids of every whole text.
 
@@ -176,35 +200,14 @@ def encode(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT_PATTERN) ->
     rank file, which has a fixed size. Special tokens are ordinary text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks_file)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _remembered(shared.value)
-        find = regex.compile(pattern).findall
-        for batch in batches:
-            packed = []
-            for texts in _stretches([x or "" for x in batch.column("text").to_pylist()]):
-                pieces = [find(x) for x in texts]
-                ids = known.learn(set().union(*pieces)).__getitem__
-                packed += [b"".join(map(ids, x)) for x in pieces]
-            counts = pa.array([len(x) // 4 for x in packed], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), counts, pa.array(packed, pa.binary())], ["doc_id", "n_tokens", "token_ids"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens bigint, token_ids binary")
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _encoded(batches, shared.value, pattern), _encoded_columns(docs))
 
 
 def decode(encoded: DataFrame, ranks_file: bytes) -> DataFrame:
     """The bytes that packed ids stand for, as column ``decoded`` beside the given ones."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks_file)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = Ranks(shared.value).token
-        for batch in batches:
-            texts = [b"".join([token[i] for i in np.frombuffer(x, "<u4").tolist()]) for x in batch.column("token_ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
-
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(run, f"{fields}, decoded binary")
+    return encoded.mapInArrow(lambda batches: _decoded(batches, shared.value), f"{fields}, decoded binary")
 
 
 def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
@@ -213,9 +216,14 @@ def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -
         return f.read()
 
 
-def round_trip(docs: DataFrame, ranks_file: bytes) -> DataFrame:
-    """Encodes and decodes every text: token count and digests of the ids and of the decoded bytes."""
-    return decode(encode(docs, ranks_file), ranks_file).select(
+def round_trip(docs: DataFrame, ranks_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Encodes and decodes every text: token count and digests of the ids and of the decoded bytes.
+
+    Both steps share one Python worker a task, and so one set of remembered matches.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks_file)
+    both = lambda batches: _decoded(_encoded(batches, shared.value, pattern), shared.value)
+    return docs.select("doc_id", "text").mapInArrow(both, f"{_encoded_columns(docs)}, decoded binary").select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
