@@ -113,6 +113,31 @@ def test_url_rules_and_model(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id bigint, url string")).count() == 0
 
 
+def test_url_scores_equal_brute_force(spark):
+    """Made-up URLs with thousands of distinct grams, repeated rows and ids among them."""
+    rng = random.Random(3)
+    urls = [f"http://{''.join(rng.choices('abcdefghijklmnop-', k=12))}.example.{rng.choice(['net', 'com', 'info'])}/{rng.choice(['en', 'de'])}/{rng.randrange(10**6)}é" for _ in range(400)]
+    urls += [urls[0], urls[0], None, None, ""]
+    got = url_filter.judge_urls(spark.createDataFrame([(i // 2, u) for i, u in enumerate(urls)], "page_id bigint, url string")).collect()
+    assert sorted(r["page_id"] for r in got) == [i // 2 for i in range(len(urls))]
+    seen, context = collections.Counter(), collections.Counter()
+    grams = lambda r: [("^^^^" + r["host"] + r["path"] + "$")[i : i + 5] for i in range(len(r["host"] + r["path"]) + 1)]
+    for r in got:
+        for g in grams(r) if r["rule"] else []:
+            for k in range(5):
+                seen[r["verdict"], g[k:]] += 1
+                context[r["verdict"], 5 - k, g[k:-1]] += 1
+
+    def log_p(verdict, gram):
+        p = 1 / 256
+        for k in range(4, -1, -1):
+            p = (seen[verdict, gram[k:]] + 2 * p) / (context[verdict, 5 - k, gram[k:-1]] + 2)
+        return math.log(p)
+
+    for r in got:
+        assert r["score"] == pytest.approx(sum(log_p("allow", g) - log_p("block", g) for g in grams(r)) / len(grams(r)), abs=1e-6)
+
+
 def test_repeated_text_equals_brute_force(docs, texts, none):
     data = {i: (x or "").encode() for i, x in texts.items()}
     starts = collections.Counter(x[i : i + 200] for x in data.values() for i in range(len(x) - 199))

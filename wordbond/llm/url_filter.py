@@ -2,23 +2,26 @@
 
 Two smoothed variable-order Markov models learn the URLs that rules allow and those that
 rules block. An undecided URL is judged by the difference of its log-likelihoods, divided
-by its length. The limit is the one that parts the ruled URLs best.
+by its length. The limit is the one that parts the ruled URLs best. Every gram has its own
+counts, in a table that grows with the URLs.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordbond.llm.columns import ascii_lower, number_array, table
+from wordbond.llm.columns import ascii_lower, table
+from wordbond.llm.key_sums import stored
 
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 ORDERS = 5  # characters of the longest gram
-SLOTS = 1 << 15
 BACKOFF = 2.0  # weight of the next shorter context, in counts
 STEP = 0.01  # of the scores among which the limit is sought
+UNIT = 1e-9  # of log ratios; sums of whole numbers do not depend on the order of rows
+VERDICTS = ("allow", "block")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -37,40 +40,41 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
     return found
 
 
-def _slot(text: Column, kind: str) -> Column:
-    return F.pmod(F.xxhash64(text, F.lit(kind)), F.lit(SLOTS)).cast("int")
+def _characters(urls: DataFrame) -> DataFrame:
+    """One row for every character of host and path and for the end, as the longest gram that ends there."""
+    padded = F.concat(F.lit("^" * (ORDERS - 1)), "host", "path", F.lit("$"))
+    places = urls.select("row", "verdict", padded.alias("padded")).select("*", F.explode(F.sequence(F.lit(1), F.length("padded") - (ORDERS - 1))).alias("at"))
+    return places.select("row", "verdict", F.substring("padded", F.col("at"), F.lit(ORDERS)).alias("gram"))
 
 
-def _gram(at: Column, size: int) -> Column:
-    """The gram of this size that ends at a character, counted from 1 behind the padding."""
-    return F.substring(F.col("padded"), at + ORDERS - size, F.lit(size))
+def gram_ratios(characters: DataFrame) -> DataFrame:
+    """For each longest ``gram``, the log ratio of its last character between allowed and blocked URLs, in units of ``UNIT``.
 
-
-def _padded(host: Column, path: Column) -> Column:
-    return F.concat(F.lit("^" * (ORDERS - 1)), host, path, F.lit("$"))
-
-
-def _positions() -> Column:
-    return F.sequence(F.lit(1), F.length("padded") - (ORDERS - 1))
-
-
-def _log_likelihood(at: Column, counts: Column) -> Column:
-    """Log probability of a character after its longest known context, mixed with all shorter ones."""
-    p = F.lit(1 / 256)
+    A character's probability after a context is mixed with that after the next shorter
+    one. Shorter grams are the ends of longer ones, so their counts are sums of those.
+    """
+    counts = [F.count_if(F.col("verdict") == v).alias(v) for v in VERDICTS]
+    longest = stored(characters.groupBy("gram").agg(*counts), "url-grams")
+    total = longest.agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(v) for v in VERDICTS]).head()
+    sums = [F.sum(v).alias(v) for v in VERDICTS]
+    mixed = lambda v: (F.col(v) + BACKOFF * F.col(f"{v}_p")) / (F.col(f"{v}_context") + BACKOFF)
     for size in range(1, ORDERS + 1):
-        seen, context = F.get(counts, _slot(_gram(at, size), "gram")), F.get(counts, _slot(F.substring(_gram(at, size), 1, size - 1), f"context{size}"))
-        p = (seen + BACKOFF * p) / (context + BACKOFF)
-    return F.ln(F.least(p, F.lit(1.0)))
+        grams = longest.groupBy(F.substring("gram", ORDERS + 1 - size, size).alias("gram")).agg(*sums)
+        if size == 1:
+            grams = grams.select("*", *[F.lit(total[v]).alias(f"{v}_context") for v in VERDICTS], *[F.lit(1 / 256).alias(f"{v}_p") for v in VERDICTS])
+        else:
+            same = Window.partitionBy(F.substring("gram", 1, size - 1))  # at most one gram for each character there is
+            grams = grams.select("*", *[F.sum(v).over(same).alias(f"{v}_context") for v in VERDICTS], F.substring("gram", 2, size - 1).alias("end")).join(known, "end")
+        known = grams.select(F.col("gram").alias("end"), *[mixed(v).alias(f"{v}_p") for v in VERDICTS])
+    ratio = F.round((F.ln("allow_p") - F.ln("block_p")) / UNIT).cast("bigint")
+    return stored(known.select(F.col("end").alias("gram"), ratio.alias("ratio")), "url-ratios")
 
 
-def learn_counts(ruled: DataFrame) -> dict[str, Column]:
-    """Gram and context counts of allowed and blocked URLs, hashed to a fixed number of slots."""
-    grams = lambda at: F.flatten(F.array(*[F.array(_slot(_gram(at, k), "gram"), _slot(F.substring(_gram(at, k), 1, k - 1), f"context{k}")) for k in range(1, ORDERS + 1)]).cast("array<array<int>>"))
-    slots = ruled.select("verdict", F.explode(F.flatten(F.transform(_positions(), grams))).alias("slot"))
-    tables = {"allow": [0.0] * SLOTS, "block": [0.0] * SLOTS}
-    for row in slots.groupBy("verdict", "slot").count().collect():  # 2 * SLOTS rows at most
-        tables[row["verdict"]][row["slot"]] = row["count"]
-    return {k: number_array(v) for k, v in tables.items()}
+def with_scores(urls: DataFrame) -> DataFrame:
+    """``urls`` with ``score``, the mean log ratio of the characters; ``row`` tells the rows apart."""
+    characters = _characters(urls)
+    scores = characters.join(gram_ratios(characters), "gram").groupBy("row").agg((F.sum("ratio") * UNIT / F.count(F.lit(1))).alias("score"))
+    return urls.join(scores, "row")
 
 
 def best_limit(scored: DataFrame) -> float:
@@ -99,13 +103,9 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     ruling = F.lit(None).cast("string")
     for rule, verdict in rules:
         ruling = F.when(F.col("rule") == rule, verdict).otherwise(ruling)
-    marked = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("verdict", ruling).withColumn("padded", _padded(F.col("host"), F.col("path")))
-    ruled = marked.where(F.col("verdict").isNotNull())
-    counts = learn_counts(ruled)
-    ratio = F.aggregate(_positions(), F.lit(0.0), lambda total, at: total + _log_likelihood(at, counts["allow"]) - _log_likelihood(at, counts["block"]))
-    score = ratio / (F.length("padded") - (ORDERS - 1))
-    limit = best_limit(ruled.withColumn("score", score))
-    scored = marked.withColumn("score", score)
+    marked = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("verdict", ruling)
+    scored = stored(with_scores(stored(marked.withColumn("row", F.monotonically_increasing_id()), "urls")), "url-scores")
+    limit = best_limit(scored.where(F.col("verdict").isNotNull()))
     verdict = F.coalesce("verdict", F.when(F.col("score") >= limit, "allow").otherwise("block"))
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")
 
