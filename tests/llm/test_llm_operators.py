@@ -201,6 +201,13 @@ def test_quality_counts_equal_brute_force(spark, docs, texts, none):
     assert quality_rules.judge(docs, labels.limit(0)).where("kept").count() >= 30
 
 
+def test_every_good_document_is_trusted(spark):
+    """Where all documents are good, trusted and raw text are the same and every ratio is 0."""
+    docs = spark.range(25_000).selectExpr("id as doc_id", "array_join(transform(sequence(1, 12), i -> concat('w', (id * i) % 997)), ' ') as text")
+    trusted = docs.selectExpr("doc_id", "1 as quality")
+    assert quality_rules.judge(docs, trusted).where("abs(score) > 1e-9").count() == 0
+
+
 def test_line_dedup_equals_brute_force(docs, texts, none):
     key = lambda line: _low(line.encode()).strip()
     found = collections.Counter(k for x in texts.values() for k in {key(line) for line in (x or "").split("\n")})

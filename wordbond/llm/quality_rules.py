@@ -19,8 +19,6 @@ SLOTS = 1 << 14
 MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW = 10, 20, 5
 #: Standard deviations below the trusted documents' mean score at which a document is rejected.
 SPREAD = 4.0
-#: Trusted documents that are counted, at most.
-TRUSTED = 20_000
 
 
 def words(text: Column) -> Column:
@@ -61,10 +59,9 @@ def ngram_slots(hashes: Column) -> Column:
     return F.flatten(F.transform(hashes, lambda h, i: F.array(slot(h), slot(F.xxhash64(h, F.get(hashes, i + 1))))))
 
 
-def trusted_sample(labels: DataFrame) -> DataFrame:
-    """Ids of at most ``TRUSTED`` documents labelled good, those whose hashed id is least."""
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    return F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED).withColumn("trusted", F.lit(1)))
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled good, each once."""
+    return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct().withColumn("trusted", F.lit(1))
 
 
 def slot_ratios(docs: DataFrame, trusted: DataFrame) -> Column:
@@ -99,7 +96,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     empty texts have no words and fail. Every row is judged by itself, repeated rows alike.
     Without trusted documents the base rules decide alone.
     """
-    trusted = trusted_sample(labels)
+    trusted = trusted_documents(labels)
     ratios = slot_ratios(docs, trusted)
     limit = lowest_kept_score(docs, trusted, ratios)
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("given"), docs["text"])
