@@ -31,10 +31,17 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group, once; documents without an id stay."""
-    groups = simhash.near_duplicates(docs.where("doc_id is not null"), words_per_shingle=4, radius=4)
-    first = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    """Keeps one row of each near-duplicate group: that with the smallest id, or any if none has an id.
+
+    Id and text together tell rows apart, so unrelated texts under one id both stay.
+    """
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    groups = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"), words_per_shingle=4, radius=4)
+    placed = groups.select(F.col("doc_id").alias("row"), "component_id").distinct()
+    ids = docs.select(row.alias("row"), "doc_id").distinct()
+    least = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))
+    first = placed.join(ids, "row").groupBy("component_id").agg(least.alias("first")).select(F.col("first.row").alias("row"))
+    return docs.join(first, row == first["row"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

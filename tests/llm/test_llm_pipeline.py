@@ -22,5 +22,13 @@ def test_odd_rows_pass_through(spark, small_dir):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
     assert corpus_pipeline.keep_good_text(spark, docs, small_dir).count() == 0
     assert corpus_pipeline.cut_shared_lines(spark, docs, small_dir).where("text is null").count() == 3
-    assert corpus_pipeline.keep_one_of_each_group(spark, docs, small_dir).count() == 4
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, small_dir).count() == 3
     assert corpus_pipeline.drop_benchmark_leaks(spark, docs, small_dir).count() == 6
+
+
+def test_one_row_of_each_group_stays(spark, small_dir):
+    """Made-up texts: unrelated ones under one id, and copies with and without an id."""
+    text = {k: " ".join(f"{k}{i}" for i in range(40)) for k in "abcd"}
+    rows = [(1, text["a"]), (1, text["b"]), (1, text["b"]), (2, text["a"]), (None, text["b"]), (None, text["c"]), (None, text["c"]), (4, text["d"]), (3, text["d"])]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), small_dir).collect()
+    assert sorted((r["text"][0], r["doc_id"]) for r in kept) == [("a", 1), ("b", 1), ("c", None), ("d", 3)]
