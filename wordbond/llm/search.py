@@ -79,7 +79,7 @@ def build_index(docs: DataFrame) -> tuple[DataFrame, int]:
     """
     rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), "text")
     length = F.regexp_count("text", F.lit(TERM)).cast("bigint")
-    sums = rows.select(length.alias("length")).where("length > 0").agg(F.count(F.lit(1)).alias("documents"), F.sum("length").alias("terms")).head()
+    sums = rows.select(length.alias("length")).agg(F.count_if(F.col("length") > 0).alias("documents"), F.sum("length").alias("terms")).head()
     documents, terms = sums["documents"], sums["terms"] or 1
     schema = pa.schema([("doc_ids", pa.list_(pa.int64())), ("terms", pa.list_(pa.string())), ("found_in", pa.list_(pa.int64())), ("tree", pa.binary())])
 
