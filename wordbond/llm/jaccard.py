@@ -5,12 +5,12 @@ their rare n-grams, and a group's union of n-grams bounds the similarity that a
 with any member: only groups that hold enough of the set's n-grams are opened and compared
 member by member.
 
-Two sets that are similar enough share one of their first few n-grams in any fixed order.
-The order puts rare n-grams first, by counts in a table of fixed size, so the matrix is
-only read where a set can qualify. The first pass takes every set to one group for each of
-those n-grams, which already connects large groups of near copies. The second pass reads all
-groups, but only for n-grams whose holders are not yet connected: links inside a component
-change nothing.
+Two sets that are similar enough share several of their first n-grams in any fixed order.
+The order puts rare n-grams first, by counts in a table of fixed size. So the matrix is
+read for these n-grams alone, and whole sets are only fetched where a set shares enough of
+them with a group. The first pass takes every set to one group for each n-gram, which already
+connects large groups of near copies. The second pass reads all groups, but only for n-grams
+whose holders are not yet connected: links inside a component change nothing.
 """
 
 from __future__ import annotations
@@ -30,9 +30,11 @@ from wordbond.llm.wordhash import WordHasher, join_pair, mix
 from wordbond.session import reliable_checkpoint
 
 #: Counters of the table that tells frequent n-grams from rare ones.
-SLOTS = 1 << 19
+SLOTS = 1 << 18
 #: Sets in a group, and sets that are compared with a group at once, at most about this many.
 GROUP = 256
+#: Rare n-grams that a set must share with a group to be compared with it; one is enough for small sets.
+SHARED = 4
 
 
 def shingle_sets(hasher: WordHasher, texts: list[bytes], size: int) -> Iterator[np.ndarray]:
@@ -74,7 +76,7 @@ def frequency_classes(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def described(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id``, ``set_id`` (alike for equal sets), ``n_shingles`` and ``rare``, the n-grams of which similar sets share one."""
+    """``doc_id``, ``set_id`` (alike for equal sets), ``n_shingles`` and ``rare``, the first n-grams, of which similar sets share ``SHARED``."""
     classes = frequency_classes(docs, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +88,7 @@ def described(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 order = np.lexsort((mix(grams), classes[_slot(grams)]))
                 ids.append(xxhash.xxh64_intdigest(grams.tobytes()))
                 lengths.append(len(grams))
-                rare.append(grams[order[: len(grams) - needed + 1]].view(np.int64))
+                rare.append(grams[order[: len(grams) - needed + SHARED]].view(np.int64))
             columns = [batch.column("doc_id"), pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(lengths, pa.int64()), pa.array(rare, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_id", "n_shingles", "rare"])
 
@@ -111,6 +113,7 @@ def set_tokens(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
             ids = np.array([xxhash.xxh64_intdigest(x) for x in found], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found, pa.binary())], ["set_id", "tokens"])
 
+    sets = stored(sets, "wanted-sets")  # Spark knows the size of a stored table, and moves no texts while it is small.
     chosen = sets.select(F.col("first_id").alias("chosen"))
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
     packed = texts.mapInArrow(run, "set_id bigint, tokens binary")
@@ -151,14 +154,17 @@ def compare(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({"node": pa.array(node, pa.int64()), "parent": pa.array(parent, pa.int64())})
 
 
-def open_groups(pairs: DataFrame, members: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+def open_groups(docs: DataFrame, pairs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between each set of ``pairs`` (``set_id``, ``group``) and the members of its group."""
+    pairs = reliable_checkpoint(pairs)
     parts = pairs.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("parts"))
     dealt = pairs.join(parts, "group").select("group", F.pmod(F.xxhash64("set_id"), "parts").alias("part"), "set_id", F.lit(True).alias("asks"))
     asked = members.select("group", "set_id").join(parts, "group")
     # A large number of asking sets is split; each part meets the whole group.
     asked = asked.select("group", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"), "set_id", F.lit(False).alias("asks"))
-    rows = dealt.union(asked).join(tokens, "set_id")
+    rows = reliable_checkpoint(dealt.union(asked))
+    wanted = members.select("set_id", "first_id").join(rows.select("set_id").distinct(), "set_id", "left_semi")
+    rows = rows.join(set_tokens(docs, wanted, size), "set_id")
     return rows.groupBy("group", "part").applyInArrow(lambda rows: compare(rows, percent), "node bigint, parent bigint")
 
 
@@ -173,13 +179,15 @@ def similar_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 8
     rows = described(docs, words_per_shingle, percent)
     sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("rare").alias("rare"))
     members = reliable_checkpoint(grouped(sets))
-    holders = members.select("set_id", "first_id", "n", "group", F.explode("rare").alias("token"))
+    holders = members.select("set_id", "n", "group", F.explode("rare").alias("token"))
     least = holders.groupBy("token").agg(F.min("group").alias("least"), F.min("set_id").alias("one"), F.max("set_id").alias("two")).where("one <> two")
     holders = reliable_checkpoint(holders.join(least.select("token", "least"), "token"))
-    tokens = set_tokens(docs, holders.select("set_id", "first_id").distinct(), words_per_shingle)
+    # Sets of so many n-grams, and all that are similar to them, have more than SHARED in common.
+    enough = (F.count(F.lit(1)) >= SHARED) | (F.first("n") * percent**2 < SHARED * 100**2)
+    candidates = lambda shared: shared.groupBy("set_id", "group").agg(enough.alias("enough")).where("enough").select("set_id", "group")
 
-    known = members.select("group", "set_id").join(tokens.select("set_id"), "set_id")
-    links = reliable_checkpoint(open_groups(holders.select("set_id", F.col("least").alias("group")).distinct(), known, tokens, percent))
+    first = candidates(holders.select("set_id", F.col("least").alias("group"), "n"))
+    links = reliable_checkpoint(open_groups(docs, first, members, words_per_shingle, percent))
     connected = reliable_checkpoint(flat_components(links))
 
     placed = holders.join(connected.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
@@ -189,8 +197,8 @@ def similar_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 8
     asking = placed.select("token", "set_id", "n", "root", F.col("group").alias("own"))
     fits = (100 * F.col("most_n") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least_n"))
     open_ = fits & (F.col("group") <= F.col("own")) & ((F.col("one") != F.col("root")) | (F.col("two") != F.col("root")))
-    pairs = reliable_checkpoint(asking.join(matrix, "token").where(open_).select("set_id", "group").distinct())
-    links = reliable_checkpoint(links.union(open_groups(pairs, known, tokens, percent)))
+    second = candidates(asking.join(matrix, "token").where(open_))
+    links = reliable_checkpoint(links.union(open_groups(docs, second, members, words_per_shingle, percent)))
 
     named = sets.select("set_id", "first_id").join(flat_components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
