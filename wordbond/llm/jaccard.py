@@ -7,8 +7,9 @@ member by member.
 
 Two sets that are similar enough share several of their first n-grams in any fixed order.
 The order puts rare n-grams first, by counts in a table of fixed size. So the matrix is
-read for these n-grams alone, and whole sets are only fetched where a set shares enough of
-them with a group. The first pass takes every set to one group for each n-gram, which already
+read for these n-grams alone. Where a set shares enough of them with a group, both are
+compared by how many n-grams fall into each of a few ranges of hashes, which bounds what
+they can share. Whole sets are only fetched for what is left. The first pass takes every set to one group for each n-gram, which already
 connects large groups of near copies. The second pass reads all groups, but only for n-grams
 whose holders are not yet connected: links inside a component change nothing.
 """
@@ -35,6 +36,8 @@ SLOTS = 1 << 18
 GROUP = 256
 #: Rare n-grams that a set must share with a group to be compared with it; one is enough for small sets.
 SHARED = 4
+#: Ranges of hashes in which n-grams are counted, and the count that stands for all larger ones.
+RANGES, MANY = 128, 255
 
 
 def shingle_sets(hasher: WordHasher, texts: list[bytes], size: int) -> Iterator[np.ndarray]:
@@ -76,23 +79,31 @@ def frequency_classes(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def described(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id``, ``set_id`` (alike for equal sets), ``n_shingles`` and ``rare``, the first n-grams, of which similar sets share ``SHARED``."""
+    """``doc_id``, ``set_id`` (alike for equal sets), ``n_shingles``, ``rare`` and ``spread``.
+
+    ``rare`` holds the first n-grams, of which similar sets share ``SHARED``. ``spread`` has a
+    byte for each range of hashes, the number of n-grams in it.
+    """
     classes = frequency_classes(docs, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            ids, lengths, rare = [], [], []
+            ids, lengths, rare, spread = [], [], [], []
             for grams in shingle_sets(hasher, utf8(batch.column("text")), size):
                 needed = -(-len(grams) * percent // 100)
                 order = np.lexsort((mix(grams), classes[_slot(grams)]))
                 ids.append(xxhash.xxh64_intdigest(grams.tobytes()))
                 lengths.append(len(grams))
                 rare.append(grams[order[: len(grams) - needed + SHARED]].view(np.int64))
-            columns = [batch.column("doc_id"), pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(lengths, pa.int64()), pa.array(rare, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_id", "n_shingles", "rare"])
+                in_range = np.bincount((grams // np.uint64(2**64 // RANGES)).astype(np.int64), minlength=RANGES)
+                spread.append(np.minimum(in_range, MANY).astype(np.uint8).tobytes())
+            columns = [batch.column("doc_id"), pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(lengths, pa.int64())]
+            columns += [pa.array(rare, pa.list_(pa.int64())), pa.array(spread, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_id", "n_shingles", "rare", "spread"])
 
-    return stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, set_id bigint, n_shingles bigint, rare array<bigint>"), "described-sets")
+    columns = "doc_id bigint, set_id bigint, n_shingles bigint, rare array<bigint>, spread binary"
+    return stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, columns), "described-sets")
 
 
 def grouped(sets: DataFrame) -> DataFrame:
@@ -120,6 +131,22 @@ def set_tokens(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
     return stored(packed.join(sets.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "set-tokens")
 
 
+def in_reach(rows: pa.Table, percent: int) -> pa.Table:
+    """The asking sets of ``rows`` and the members of their group that may be similar to each other, by their ``spread``."""
+    ids, asks, n = (rows.column(c).to_numpy() for c in ("set_id", "asks", "n"))
+    counts = np.frombuffer(b"".join(rows.column("spread").to_pylist()), np.uint8).reshape(-1, RANGES).astype(np.int64)
+    counts = np.where(counts == MANY, n[:, None], counts)
+    members, keep = np.flatnonzero(~asks), np.zeros(len(asks), bool)
+    most = counts[members].max(0, initial=0)
+    for q in np.flatnonzero(asks):
+        if 100 * np.minimum(counts[q], most).sum() >= percent * n[q]:
+            shared = np.minimum(counts[q], counts[members]).sum(1)
+            near = members[((100 + percent) * shared >= percent * (n[q] + n[members])) & (ids[members] != ids[q])]
+            keep[near] = True
+            keep[q] = len(near) > 0
+    return rows.select(["group", "part", "set_id", "asks"]).filter(pa.array(keep))
+
+
 def compare(rows: pa.Table, percent: int) -> pa.Table:
     """Links that connect the asking sets of ``rows`` with all members of the group they are similar to.
 
@@ -162,7 +189,9 @@ def open_groups(docs: DataFrame, pairs: DataFrame, members: DataFrame, size: int
     asked = members.select("group", "set_id").join(parts, "group")
     # A large number of asking sets is split; each part meets the whole group.
     asked = asked.select("group", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"), "set_id", F.lit(False).alias("asks"))
-    rows = reliable_checkpoint(dealt.union(asked))
+    rows = dealt.union(asked).join(members.select("set_id", "n", "spread"), "set_id")
+    near = rows.groupBy("group", "part").applyInArrow(lambda rows: in_reach(rows, percent), "group bigint, part bigint, set_id bigint, asks boolean")
+    rows = reliable_checkpoint(near)
     wanted = members.select("set_id", "first_id").join(rows.select("set_id").distinct(), "set_id", "left_semi")
     rows = rows.join(set_tokens(docs, wanted, size), "set_id")
     return rows.groupBy("group", "part").applyInArrow(lambda rows: compare(rows, percent), "node bigint, parent bigint")
@@ -177,7 +206,7 @@ def similar_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 8
     are always linked. Rows without ``doc_id`` take part but name a component only if it has no other.
     """
     rows = described(docs, words_per_shingle, percent)
-    sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("rare").alias("rare"))
+    sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("rare").alias("rare"), F.first("spread").alias("spread"))
     members = reliable_checkpoint(grouped(sets))
     holders = members.select("set_id", "n", "group", F.explode("rare").alias("token"))
     least = holders.groupBy("token").agg(F.min("group").alias("least"), F.min("set_id").alias("one"), F.max("set_id").alias("two")).where("one <> two")
