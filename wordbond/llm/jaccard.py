@@ -1,17 +1,18 @@
 """Exact Jaccard join of documents as sets of word n-grams, through a token-group matrix.
 
-Documents with equal sets become one set. Similar sets are put into groups, by the first of
-their rare n-grams, and a group's union of n-grams bounds the similarity that a set can have
-with any member: only groups that hold enough of the set's n-grams are opened and compared
-member by member.
+Documents with equal sets become one set. Similar sets are put into groups, by one of their
+rare n-grams at first and by what is connected later, and a group's union of n-grams bounds
+the similarity that a set can have with any member: only groups that hold enough of the
+set's n-grams are opened and compared member by member.
 
 Two sets that are similar enough share several of their first n-grams in any fixed order.
-The order puts rare n-grams first, by counts in a table of fixed size. So the matrix is
-read for these n-grams alone. Where a set shares enough of them with a group, both are
-compared by how many n-grams fall into each of a few ranges of hashes, which bounds what
-they can share. Whole sets are only fetched for what is left. The first pass takes every set to one group for each n-gram, which already
-connects large groups of near copies. The second pass reads all groups, but only for n-grams
-whose holders are not yet connected: links inside a component change nothing.
+The order puts rare n-grams first, by counts in a table of fixed size. So the matrix is read
+for these n-grams alone. Where a set shares enough of them with a group, both are compared
+by how many n-grams fall into each of a few ranges of hashes, which bounds what they can
+share. Whole sets are only fetched for what is left. The first pass takes every set to one
+group for each n-gram, which already connects large groups of near copies. The second pass
+reads all groups, but only for n-grams whose holders are not yet connected: links inside a
+component change nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond.llm.columns import ASCII_LOWER, table, utf8
@@ -106,12 +107,12 @@ def described(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, columns), "described-sets")
 
 
-def grouped(sets: DataFrame) -> DataFrame:
-    """``sets`` with a ``group`` for sets that start with the same rare n-gram, in parts of bounded size."""
-    first = F.get("rare", F.lit(0))
-    large = sets.groupBy(first.alias("first")).count().where(F.col("count") > GROUP)
+def grouped(sets: DataFrame, key: Column) -> DataFrame:
+    """``sets`` with a ``group`` for those that have the same ``key``, in parts of bounded size."""
+    sets = sets.withColumn("key", key)
+    large = sets.groupBy("key").count().where(F.col("count") > GROUP)
     part = F.pmod(F.xxhash64("set_id"), F.ceil(F.coalesce("count", F.lit(1)) / GROUP))
-    return sets.withColumn("first", first).join(large, "first", "left").withColumn("group", F.xxhash64("first", part)).drop("first", "count")
+    return reliable_checkpoint(sets.join(large, "key", "left").withColumn("group", F.xxhash64("key", part)).drop("key", "count"))
 
 
 def set_tokens(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
@@ -207,7 +208,9 @@ def similar_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 8
     """
     rows = described(docs, words_per_shingle, percent)
     sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("rare").alias("rare"), F.first("spread").alias("spread"))
-    members = reliable_checkpoint(grouped(sets))
+    # Changed words make n-grams that nothing else has, so similar sets rather agree in the last of their rare ones.
+    last = F.element_at("rare", -1)
+    members = grouped(sets, last)
     holders = members.select("set_id", "n", "group", F.explode("rare").alias("token"))
     least = holders.groupBy("token").agg(F.min("group").alias("least"), F.min("set_id").alias("one"), F.max("set_id").alias("two")).where("one <> two")
     holders = reliable_checkpoint(holders.join(least.select("token", "least"), "token"))
@@ -219,7 +222,8 @@ def similar_groups(docs: DataFrame, words_per_shingle: int = 5, percent: int = 8
     links = reliable_checkpoint(open_groups(docs, first, members, words_per_shingle, percent))
     connected = reliable_checkpoint(flat_components(links))
 
-    placed = holders.join(connected.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    members = grouped(members.drop("group").join(connected.withColumnRenamed("node", "set_id"), "set_id", "left"), F.coalesce("root", last))
+    placed = holders.select("token", "set_id", "n").join(members.select("set_id", "group", F.coalesce("root", "set_id").alias("root")), "set_id")
     apart = placed.groupBy("token").agg(F.min("root").alias("one"), F.max("root").alias("two")).where("one <> two").select("token")
     placed = reliable_checkpoint(placed.join(apart, "token", "left_semi"))
     matrix = placed.groupBy("token", "group").agg(F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.min("root").alias("one"), F.max("root").alias("two"))
