@@ -66,6 +66,10 @@ CASES = [
     ("word_usage_change", q.word_usage_change, sql.USAGE_CHANGE_SQL),
     ("multiword_phrases", q.multiword_phrases, sql.PHRASES_SQL),
     ("measure_comparison", q.measure_comparison, sql.MEASURES_SQL),
+    ("pair_bursts", q.pair_bursts, sql.PAIR_BURSTS_SQL),
+    ("word_clusters", q.word_clusters, sql.WORD_CLUSTERS_SQL),
+    ("similar_words", q.similar_words, sql.SIMILAR_WORDS_SQL),
+    ("spelling_variants", q.spelling_variants, sql.SPELLING_VARIANTS_SQL),
     ("dedupe_replayed_records", q.dedupe_replayed_records, sql.RECORD_DELIVERIES_SQL),
 ]
 

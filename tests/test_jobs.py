@@ -91,3 +91,17 @@ def test_request_reports_one_folder_per_valid_request(spark, tmp_path):
     assert sorted(p.name for p in (tmp_path / "requests" / "text").glob("request_id=*")) == ["request_id=1", "request_id=2"]
     invalid = spark.read.parquet(f"{root}/requests/invalid").collect()
     assert sorted((r["request_id"], r["reason"]) for r in invalid) == [(3, "bad_min_npmi"), (4, "bad_corpus")]
+
+
+def test_counting_reads_the_corpus_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    records = make_records(spark, [f"a{i % 3} b{i % 5}\t1990\t{i}" for i in range(50)])
+    records = records.mapInArrow(counted, records.schema)
+    jobs.count_job(records, make_stopwords(spark, ["stop"]), str(tmp_path / "counts"), ["c"])
+    assert read.value == 50

@@ -19,6 +19,8 @@ A record that fails gets the first reason that applies: ``missing_word``,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,16 +75,16 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.repartition(*RECORD_ID).distinct()
 
 
-def parse_ngrams(records: DataFrame, deduplicate: bool = True) -> DataFrame:
+def parse_ngrams(records: DataFrame, deduplicate: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Typed 2-gram rows of every record that parses.
 
-    Output: ``src_file, rec_key, corpus, w1, w2, year INT, occurrences BIGINT``.
+    Output: ``src_file, rec_key, corpus, w1, w2, year INT, occurrences BIGINT`` and the columns named in ``keep``.
     Words keep their case and every character; zero and negative counts are kept.
     Parsing is a narrow per-row projection, so it runs before the de-duplication
     shuffle and only the typed columns are shuffled.
     """
     parsed = (
-        _with_fields(records, ["src_file", "rec_key", "corpus"])
+        _with_fields(records, ["src_file", "rec_key", "corpus", *keep])
         .where(F.col("_reason").isNull())
         .select(
             "src_file",
@@ -92,6 +94,7 @@ def parse_ngrams(records: DataFrame, deduplicate: bool = True) -> DataFrame:
             F.get("_words", 1).alias("w2"),
             F.col("_year").alias("year"),
             F.col("_count").alias("occurrences"),
+            *keep,
         )
     )
     return distinct_records(parsed) if deduplicate else parsed

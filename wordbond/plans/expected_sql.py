@@ -368,3 +368,88 @@ couples AS (
 SELECT v.corpus, v.measure, CAST(count_if(v.label) AS BIGINT) AS positives, CAST(count_if(NOT v.label) AS BIGINT) AS negatives,
        any_value(c.auc) AS auc
 FROM valued v LEFT JOIN couples c USING (corpus, measure) GROUP BY v.corpus, v.measure"""
+
+PAIR_BURSTS_SQL = COLLOCATION_STEPS_SQL + r"""
+, corpus_decades AS MATERIALIZED (
+  SELECT corpus, decade, any_value(n) AS n, row_number() OVER (PARTITION BY corpus ORDER BY decade) AS i
+  FROM counts GROUP BY corpus, decade),
+corpora AS (SELECT corpus, sum(n) AS total, ln(count(*)) AS price FROM corpus_decades GROUP BY corpus),
+shares_of_all AS MATERIALIZED (
+  SELECT corpus, w1, w2, sum(c12) / any_value(total) AS p, any_value(price) AS price
+  FROM counts JOIN corpora USING (corpus) GROUP BY corpus, w1, w2 HAVING 2 * sum(c12) < any_value(total)),
+steps AS MATERIALIZED (
+  SELECT s.*, d.i, d.decade, coalesce(c.c12, 0) AS c,
+         coalesce(c.c12, 0) * ln(2) + (d.n - coalesce(c.c12, 0)) * (ln(1 - 2 * p) - ln(1 - p)) AS gain
+  FROM shares_of_all s JOIN corpus_decades d USING (corpus)
+  LEFT JOIN counts c ON (c.corpus, c.w1, c.w2, c.decade) = (s.corpus, s.w1, s.w2, d.decade)),
+states AS (
+  WITH RECURSIVE best AS (
+    SELECT corpus, w1, w2, 0::BIGINT AS i, 0::DOUBLE AS normal, -1e300 AS raised, '' AS as_normal, '' AS as_raised FROM shares_of_all
+    UNION ALL
+    SELECT s.corpus, s.w1, s.w2, s.i, greatest(normal, raised), s.gain + greatest(raised, normal - s.price),
+           CASE WHEN raised > normal THEN as_raised ELSE as_normal END || 'n',
+           CASE WHEN raised > normal - s.price THEN as_raised ELSE as_normal END || 'r'
+    FROM best b JOIN steps s ON (s.corpus, s.w1, s.w2, s.i) = (b.corpus, b.w1, b.w2, b.i + 1))
+  SELECT corpus, w1, w2, CASE WHEN raised > normal THEN as_raised ELSE as_normal END AS path
+  FROM best WHERE i = (SELECT max(i) FROM corpus_decades d WHERE d.corpus = best.corpus)),
+raised AS (
+  SELECT s.*, s.i - row_number() OVER (PARTITION BY s.corpus, s.w1, s.w2 ORDER BY s.i) AS run
+  FROM steps s JOIN states t USING (corpus, w1, w2) WHERE t.path[s.i] = 'r')
+SELECT corpus, w1, w2, min(decade) AS first_decade, max(decade) AS last_decade, CAST(sum(c) AS BIGINT) AS occurrences, sum(gain) AS weight
+FROM raised GROUP BY corpus, w1, w2, run"""
+
+WORD_CLUSTERS_SQL = COLLOCATION_STEPS_SQL + r"""
+, links AS MATERIALIZED (
+  SELECT corpus, a, b, count(DISTINCT decade) AS weight FROM (
+    SELECT corpus, decade, w1 AS a, w2 AS b FROM selected UNION ALL SELECT corpus, decade, w2, w1 FROM selected)
+  WHERE a <> b GROUP BY corpus, a, b),
+votes AS MATERIALIZED (
+  SELECT * FROM links UNION ALL SELECT corpus, a, a, max(weight) FROM links GROUP BY corpus, a),
+rounds AS (
+  WITH RECURSIVE labels AS (
+    SELECT DISTINCT 0 AS round, corpus, a AS word, a AS label FROM links
+    UNION ALL
+    SELECT round, corpus, word, label FROM (
+      SELECT l.round + 1 AS round, v.corpus, v.a AS word, l.label,
+             row_number() OVER (PARTITION BY v.corpus, v.a ORDER BY sum(v.weight) DESC, l.label) AS place
+      FROM labels l JOIN votes v ON v.corpus = l.corpus AND v.b = l.word
+      WHERE l.round < 20 GROUP BY l.round, v.corpus, v.a, l.label)
+    WHERE place = 1)
+  SELECT * FROM labels WHERE round = 20)
+SELECT corpus, word, label AS cluster, count(*) OVER (PARTITION BY corpus, label) AS cluster_size FROM rounds"""
+
+# Partners of each word by side, and what two words have in common.
+WORD_PROFILES_SQL = COLLOCATION_STEPS_SQL + r"""
+, profile AS MATERIALIZED (
+  SELECT corpus, word, side, partner, sum(npmi) AS weight FROM (
+    SELECT corpus, w1 AS word, 'right' AS side, w2 AS partner, npmi FROM scores
+    UNION ALL SELECT corpus, w2, 'left', w1, npmi FROM scores)
+  WHERE npmi > 1e-9 GROUP BY corpus, word, side, partner),
+sizes AS MATERIALIZED (
+  SELECT corpus, word, count(*) AS partners, sqrt(sum(weight * weight)) AS length FROM profile GROUP BY corpus, word),
+alike AS MATERIALIZED (
+  SELECT corpus, p.word AS a, q.word AS b, count(*) AS shared_partners, sum(p.weight * q.weight) AS product
+  FROM profile p JOIN profile q USING (corpus, side, partner) WHERE p.word < q.word GROUP BY corpus, p.word, q.word),
+cosines AS (
+  SELECT corpus, a, b, shared_partners, product / (s.length * t.length) AS similarity, least(s.partners, t.partners) AS partners
+  FROM alike JOIN sizes s USING (corpus) JOIN sizes t USING (corpus) WHERE s.word = a AND t.word = b)
+"""
+
+SIMILAR_WORDS_SQL = WORD_PROFILES_SQL + """
+SELECT corpus, a AS word, b AS similar_word, shared_partners, similarity FROM cosines WHERE partners >= 5 AND similarity >= 0.3"""
+
+SPELLING_VARIANTS_SQL = WORD_PROFILES_SQL + r"""
+, used AS (
+  SELECT corpus, word, CAST(sum(c12) AS BIGINT) AS n FROM (
+    SELECT corpus, w1 AS word, c12 FROM counts UNION ALL SELECT corpus, w2, c12 FROM counts WHERE w2 <> w1)
+  GROUP BY corpus, word),
+apart AS (
+  SELECT * FROM cosines
+  WHERE similarity >= 0.2 AND abs(length(a) - length(b)) <= 1
+    AND EXISTS (SELECT 1 FROM range(greatest(length(a), length(b))) r(i)
+                WHERE (length(a) = length(b) AND left(a, i) = left(b, i) AND substr(a, i + 2) = substr(b, i + 2))
+                   OR (length(a) > length(b) AND left(a, i) || substr(a, i + 2) = b)
+                   OR (length(a) < length(b) AND left(b, i) || substr(b, i + 2) = a)))
+SELECT corpus, CASE WHEN x.n >= y.n THEN a ELSE b END AS word, CASE WHEN x.n >= y.n THEN b ELSE a END AS variant,
+       greatest(x.n, y.n) AS occurrences, least(x.n, y.n) AS variant_occurrences, shared_partners, similarity
+FROM apart JOIN used x USING (corpus) JOIN used y USING (corpus) WHERE x.word = a AND y.word = b"""

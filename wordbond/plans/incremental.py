@@ -65,19 +65,19 @@ def current_counts(spark: SparkSession, state_root: str) -> DataFrame:
 LEDGER_BUCKETS = 1024
 
 
-def _ledger_rows(records: DataFrame) -> DataFrame:
+def ledger_rows(records: DataFrame) -> DataFrame:
     """The ids of ``records`` with their ledger bucket, in the ledger's order."""
     bucket = F.pmod(F.xxhash64("src_file"), F.lit(LEDGER_BUCKETS)).cast("int")
     return records.select(bucket.alias("bucket"), *RECORD_ID).sortWithinPartitions("bucket", *RECORD_ID)
 
 
-def _ledger_for(records: DataFrame, ledger: DataFrame) -> DataFrame:
+def known_records(records: DataFrame, ledger: DataFrame) -> DataFrame:
     """The ledger rows that can match ``records``: those of the same buckets.
 
     Ledger files are sorted by bucket, so the filter is pushed to the Parquet scan and
     skips row groups of other buckets. Only bucket numbers reach the driver.
     """
-    buckets = _ledger_rows(records).select("bucket").distinct().collect()
+    buckets = ledger_rows(records).select("bucket").distinct().collect()
     return ledger.where(F.col("bucket").isin([r["bucket"] for r in buckets])).drop("bucket")
 
 
@@ -97,7 +97,7 @@ def merge_new_records(
     new arrived); an empty state is built from scratch the same way.
     """
     spark = records.sparkSession
-    ledger = _ledger_for(records, G.read_all(spark, state_root, "ledger", LEDGER_SCHEMA))
+    ledger = known_records(records, G.read_all(spark, state_root, "ledger", LEDGER_SCHEMA))
     fresh = clean_records(records, stopwords, corpora).join(ledger, RECORD_ID, "left_anti")
     fresh_path = f"{state_root}/incoming/{uuid.uuid4().hex}"
     # Materialize the batch once: it feeds the deltas, the ledger and the touched list.
@@ -117,7 +117,7 @@ def merge_new_records(
         state_root,
         touched,
         {"pair_sums": sums, "counts": with_marginals(pairs)},
-        {"ledger": _ledger_rows(fresh)},
+        {"ledger": ledger_rows(fresh)},
     )
     return touched
 

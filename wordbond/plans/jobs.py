@@ -64,7 +64,7 @@ def count_job(
     overwrite an existing folder.
     """
     corpora = corpora_of(records) if corpora is None else list(corpora)
-    # The counts are written right away, so they are not checkpointed first.
+    # The pairs are stored, so one reading of the corpus feeds them and all totals. The counts are written right away.
     counts = counts_from_clean(clean_records(records, stopwords, corpora), materialize=False)
     save_counts(counts, counts_path)
     if rejects_path is not None:

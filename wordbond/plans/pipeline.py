@@ -43,38 +43,35 @@ def clean_records(
     corpora: Sequence[str] | None = None,
     sample_fraction: float | None = None,
     sample_seed: int = 42,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Distinct parsed records of ``corpora`` (all in ``records`` by default), folded and without stop words.
 
     ``records`` has ``src_file, rec_key, corpus, line``; ``stopwords`` has
     ``corpus, word``. A corpus without a stop list is an error. With
     ``sample_fraction`` the records are first sampled as in
-    :func:`wordbond.operators.prepare.sample_corpus`, on the words as parsed.
+    :func:`wordbond.operators.prepare.sample_corpus`, on the words as parsed. Columns of
+    ``records`` named in ``keep`` are added to the result.
     """
     corpora = corpora_of(records) if corpora is None else list(corpora)
     stops, small = checked_stopwords(stopwords, corpora)
-    parsed = parse_ngrams(records.where(records["corpus"].isin(corpora)), deduplicate=False)
+    parsed = parse_ngrams(records.where(records["corpus"].isin(corpora)), deduplicate=False, keep=keep)
     if sample_fraction is not None:
         parsed = sample_corpus(parsed, sample_fraction, sample_seed)
     prepared = bucket_decade(fold_case(parsed))
     kept = remove_stopwords(prepared, stops, broadcast=small)
-    return distinct_records(kept).select(*CLEAN_COLUMNS)
+    return distinct_records(kept).select(*CLEAN_COLUMNS, *keep)
 
 
 def counts_from_clean(clean: DataFrame, materialize: bool = True) -> DataFrame:
     """Counts table (``c12, c1, c2, n`` per pair) from clean records.
 
-    With ``materialize`` the pair totals and then the counts table are
-    checkpointed to the shared checkpoint folder: the pairs feed three
-    aggregates and three joins, and the counts feed both the decade score sums
-    and the scored rows, so each is computed once, later stages plan and run
-    against a small lineage, and a lost executor never sends work back to the
-    corpus scan.
+    The pair totals are checkpointed to the shared checkpoint folder: they feed three
+    aggregates and three joins, and are computed once. A lost executor never sends work
+    back to the corpus scan. With ``materialize`` the counts table is checkpointed too,
+    since it feeds both the decade score sums and the scored rows.
     """
-    pairs = pair_counts(clean)
-    if materialize:
-        pairs = reliable_checkpoint(pairs)
-    counts = with_marginals(pairs)
+    counts = with_marginals(reliable_checkpoint(pair_counts(clean)))
     return reliable_checkpoint(counts) if materialize else counts
 
 

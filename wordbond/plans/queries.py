@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond.functions.columns import decade_of
-from wordbond.operators import analysis, approx, company, counts, judgements, prepare, records, requests, scores, selection
+from wordbond.operators import analysis, approx, bursts, clusters, company, counts, judgements, prepare, records, requests, scores, selection, similarity
 from wordbond.plans import incremental, jobs, pipeline
 from wordbond.session import reliable_checkpoint, scratch_path
 from wordbond.sources.corpus import read_records
@@ -332,6 +332,26 @@ def multiword_phrases(spark: SparkSession, d: str) -> DataFrame:
     return company.multiword_phrases(_volumes(spark, d), volume_collocations(spark, d))
 
 
+def pair_bursts(spark: SparkSession, d: str) -> DataFrame:
+    """Spans of decades in which a pair was used about twice as often as usual."""
+    return bursts.pair_bursts(_counts(spark, d))
+
+
+def word_clusters(spark: SparkSession, d: str) -> DataFrame:
+    """Clusters of words that collocations link across the decades."""
+    return clusters.word_clusters(_selected(spark, d))
+
+
+def similar_words(spark: SparkSession, d: str) -> DataFrame:
+    """A thesaurus: words of a corpus with like partners."""
+    return similarity.similar_words(_scores(spark, d))
+
+
+def spelling_variants(spark: SparkSession, d: str) -> DataFrame:
+    """Words one letter apart with like partners, to be merged as spellings of one."""
+    return similarity.spelling_variants(_scores(spark, d))
+
+
 def stopword_impact(spark: SparkSession, d: str) -> DataFrame:
     prepared = prepare.bucket_decade(prepare.fold_case(_parsed(spark, d)))
     stops, small = checked_stopwords(_stopwords(spark, d), pipeline.corpora_of(_records(spark, d)))
