@@ -201,6 +201,38 @@ def test_quality_counts_equal_brute_force(spark, docs, texts, none):
     assert quality_rules.judge(docs, labels.limit(0)).where("kept").count() >= 30
 
 
+def test_quality_scores_equal_brute_force(spark, docs, texts):
+    """Word and pair slots counted by hand, with the hashes that Spark gives to numbers and words."""
+    good = {i for i in texts if i % 3 and i < 40}
+    hashed = lambda data, seed=42: xxhash.xxh64_intdigest(data, seed)
+    number = lambda h: h.to_bytes(8, "little")
+
+    def slots(text):
+        h = [hashed(w) for w in _words(text)]
+        pairs = [hashed(number(b), hashed(number(a))) for a, b in zip(h, h[1:])] + [hashed(number(a)) for a in h[-1:]]
+        return [x % quality_rules.SLOTS for x in h + pairs]
+
+    raw, trusted = collections.Counter(), collections.Counter()
+    for i, text in texts.items():
+        raw.update(slots(text))
+        trusted.update(slots(text) if i in good else [])
+    total = [sum(c.values()) + quality_rules.SLOTS for c in (trusted, raw)]
+    ratio = lambda s: math.log((trusted[s] + 1) / total[0] * total[1] / (raw[s] + 1))
+    want = {i: float(np.mean([ratio(s) for s in slots(x)])) if _words(x) else 0.0 for i, x in texts.items()}
+    of_good = [want[i] for i in good if len(_words(texts[i])) >= quality_rules.MIN_WORDS]
+    limit = np.mean(of_good) - quality_rules.SPREAD * np.std(of_good)
+    got = {r["given"]["doc_id"]: r for r in quality_rules.judge(docs, spark.createDataFrame([(i, 1) for i in good], "doc_id bigint, quality int")).collect()}
+    for i in texts:
+        assert got[i]["score"] == pytest.approx(want[i], abs=1e-5)
+        assert got[i]["kept"] == (not got[i]["base_failed"] and want[i] >= limit)
+
+
+def test_unseen_words_have_a_chance_where_no_word_is_rare(spark):
+    rows = [(i, "again and again") for i in range(20)] + [(100, "never heard")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert all(math.isfinite(r["score"]) and r["score"] < 0 for r in katz.score(docs.withColumn("held_out", docs["doc_id"] == 100)).collect())
+
+
 def test_every_good_document_is_trusted(spark):
     """Where all documents are good, trusted and raw text are the same and every ratio is 0."""
     docs = spark.range(25_000).selectExpr("id as doc_id", "array_join(transform(sequence(1, 12), i -> concat('w', (id * i) % 997)), ' ') as text")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond.llm.columns import SPACES, number_array, table
+from wordbond.llm.key_sums import stored
 
 SLOTS = 1 << 14
 MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW = 10, 20, 5
@@ -60,16 +61,27 @@ def ngram_slots(hashes: Column) -> Column:
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
-    """Ids of all documents labelled good, each once."""
-    return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct().withColumn("trusted", F.lit(1))
+    """All documents labelled good, as one bit each: ``bits`` of 64 neighbouring ids.
+
+    Packed and stored, the ids stay small enough for Spark to send them to the texts for
+    very large corpora. Otherwise it would have to move the texts.
+    """
+    good = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("bigint").alias("id"))
+    bit = F.expr("shiftleft(1L, cast(id & 63 as int))")
+    return stored(good.groupBy(F.shiftright("id", 6).alias("ids")).agg(F.bit_or(bit).alias("bits")), "trusted-documents")
+
+
+def with_trust(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``text`` of all ``docs`` and whether each is ``trusted``."""
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(trusted, F.shiftright("id", 6) == F.col("ids"), "left")
+    return rows.select("text", F.coalesce(F.getbit("bits", (F.col("id").bitwiseAND(63)).cast("int")) == 1, F.lit(False)).alias("trusted"))
 
 
 def slot_ratios(docs: DataFrame, trusted: DataFrame) -> Column:
     """Log ratio of each slot between trusted documents and the whole corpus, with one added to every count."""
-    hashed = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
-    rows = docs.select("doc_id", "text").join(trusted, "doc_id", "left").select("trusted", hashed.alias("hashes"))
+    rows = with_trust(docs, trusted).select("trusted", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
     slots = rows.select("trusted", F.explode(ngram_slots(F.col("hashes"))).alias("slot"))
-    found = slots.groupBy("slot").agg(F.count(F.lit(1)).alias("corpus"), F.count("trusted").alias("trusted"))
+    found = slots.groupBy("slot").agg(F.count(F.lit(1)).alias("corpus"), F.count_if("trusted").alias("trusted"))
     counts = {r["slot"]: (r["trusted"], r["corpus"]) for r in found.collect()}  # SLOTS rows at most
     total = [sum(c[k] for c in counts.values()) + SLOTS for k in (0, 1)]
     return number_array(math.log((t + 1) / total[0] * total[1] / (c + 1)) for t, c in (counts.get(i, (0, 0)) for i in range(SLOTS)))
@@ -83,7 +95,7 @@ def mean_ratio(hashes: Column, ratios: Column) -> Column:
 
 def lowest_kept_score(docs: DataFrame, trusted: DataFrame, ratios: Column) -> float:
     """``SPREAD`` standard deviations below the mean score of the trusted documents."""
-    hashed = docs.select("doc_id", "text").join(trusted, "doc_id").select(F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
+    hashed = with_trust(docs, trusted).where("trusted").select(F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
     row = hashed.where(F.size("hashes") >= MIN_WORDS).select(mean_ratio(F.col("hashes"), ratios).alias("score")).agg(F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).head()
     return round(row["mean"] - SPREAD * row["spread"], 6) if row["mean"] is not None else -math.inf
 
@@ -91,7 +103,7 @@ def lowest_kept_score(docs: DataFrame, trusted: DataFrame, ratios: Column) -> fl
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``given``, the whole input row, with the counts, ``base_failed``, ``score`` and ``kept``.
 
-    ``labels`` has ``doc_id`` and ``quality``. A document fails the base rules with fewer
+    ``labels`` has ``doc_id`` and ``quality``; ids are integers. A document fails the base rules with fewer
     than ten words, or with over a fifth of its words in repeated five-word windows. Null and
     empty texts have no words and fail. Every row is judged by itself, repeated rows alike.
     Without trusted documents the base rules decide alone.
