@@ -104,10 +104,14 @@ class Model:
         self.word_factor, self.pair_factor = discounts(words[0]), discounts(pairs[0])
         small = np.array([words[0].get(r, 0) * r for r in range(LARGEST_DISCOUNTED + 1)])
         self.unseen = float((small * (1 - self.word_factor[:-1])).sum() / self.total) if self.total else 1.0
+        # Where no word is rare nothing was discounted, and one count more is set aside for unseen words.
+        self.size = max(1, self.total)
+        if not self.unseen:
+            self.size, self.unseen = self.total + 1, 1 / (self.total + 1)
 
     def word(self, count: np.ndarray) -> np.ndarray:
         """Probability of a word by its count; all unseen words together are one type."""
-        seen = self.word_factor[np.minimum(count, LARGEST_DISCOUNTED + 1).astype(int)] * count / max(1, self.total)
+        seen = self.word_factor[np.minimum(count, LARGEST_DISCOUNTED + 1).astype(int)] * count / self.size
         return np.where(count > 0, seen, self.unseen)
 
     def successor(self, pair_count: np.ndarray, history_count: np.ndarray) -> np.ndarray:
