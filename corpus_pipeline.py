@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wordbond.llm import bpe, decontaminate, line_dedup, quality_rules, simhash
 from wordbond.llm.columns import table
+from wordbond.llm.key_sums import stored
 from wordbond.session import scratch_path
 
 
@@ -38,10 +39,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     row = F.xxhash64(docs["doc_id"], docs["text"])
     groups = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"), words_per_shingle=4, radius=4)
     placed = groups.select(F.col("doc_id").alias("row"), "component_id").distinct()
-    ids = docs.select(row.alias("row"), "doc_id").distinct()
+    ids = docs.groupBy(row.alias("row"), "doc_id").agg(F.count(F.lit(1)).alias("copies"))
+    placed = stored(placed.join(ids, "row"), "placed-documents")
     least = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))
-    first = placed.join(ids, "row").groupBy("component_id").agg(least.alias("first")).select(F.col("first.row").alias("row"))
-    return docs.join(first, row == first["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    first = placed.groupBy("component_id").agg(least.alias("first")).select(F.col("first.row").alias("row"))
+    # Few rows go, and few are repeated. Spark knows how many once they are stored, and moves no texts while they are few.
+    gone = stored(placed.select("row").join(first, "row", "left_anti"), "dropped-documents").withColumnRenamed("row", "gone")
+    repeated = stored(placed.where("copies > 1").select("row").join(first, "row", "left_semi"), "repeated-documents").withColumnRenamed("row", "again")
+    kept = docs.join(gone, row == gone["gone"], "left_anti")
+    once = kept.join(repeated, row == repeated["again"], "left_anti")
+    return once.union(kept.join(repeated, row == repeated["again"], "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
