@@ -70,6 +70,9 @@ CASES = [
     ("word_clusters", q.word_clusters, sql.WORD_CLUSTERS_SQL),
     ("similar_words", q.similar_words, sql.SIMILAR_WORDS_SQL),
     ("spelling_variants", q.spelling_variants, sql.SPELLING_VARIANTS_SQL),
+    ("npmi_intervals", q.npmi_intervals, sql.NPMI_INTERVALS_SQL),
+    ("pair_distances", q.pair_distances, sql.PAIR_DISTANCES_SQL),
+    ("judgements_as_of", q.judgements_as_of, sql.JUDGEMENTS_AS_OF_SQL),
     ("dedupe_replayed_records", q.dedupe_replayed_records, sql.RECORD_DELIVERIES_SQL),
 ]
 
@@ -87,7 +90,7 @@ def normalized(df, cols):
     for row in df[cols].itertuples(index=False):
         vals = []
         for v in row:
-            if v is None or (isinstance(v, float) and math.isnan(v)):
+            if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
                 vals.append(None)
             elif isinstance(v, float):
                 vals.append(round(v, 7) + 0.0)

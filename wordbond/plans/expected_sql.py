@@ -453,3 +453,60 @@ apart AS (
 SELECT corpus, CASE WHEN x.n >= y.n THEN a ELSE b END AS word, CASE WHEN x.n >= y.n THEN b ELSE a END AS variant,
        greatest(x.n, y.n) AS occurrences, least(x.n, y.n) AS variant_occurrences, shared_partners, similarity
 FROM apart JOIN used x USING (corpus) JOIN used y USING (corpus) WHERE x.word = a AND y.word = b"""
+
+NPMI_INTERVALS_SQL = COLLOCATION_STEPS_SQL + r"""
+, chances AS (
+  SELECT k, sum(exp(-1) / factorial(CAST(k AS INTEGER))) OVER (ORDER BY k) AS at_most FROM range(14) t(k)),
+draws AS MATERIALIZED (
+  SELECT r, c.*, ('0x' || substr(md5(r || ' ' || src_file || ' ' || rec_key), 1, 8))::BIGINT / 4294967296.0::DOUBLE AS u
+  FROM clean c, range(1, 21) t(r)),
+drawn AS (
+  SELECT r, corpus, decade, w1, w2, occurrences * (SELECT count(*) FROM chances WHERE at_most <= u) AS occurrences FROM draws),
+again AS (
+  SELECT r, corpus, decade, w1, w2, sum(occurrences) AS c12 FROM drawn GROUP BY ALL HAVING sum(occurrences) > 0),
+totals AS (
+  SELECT *, sum(c12) OVER (PARTITION BY r, corpus, decade, w1) AS c1, sum(c12) OVER (PARTITION BY r, corpus, decade, w2) AS c2,
+         sum(c12) OVER (PARTITION BY r, corpus, decade) AS n FROM again),
+rescored AS (
+  SELECT *, -(ln(c12) + ln(n) - ln(c1) - ln(c2)) / ln(CASE WHEN c12 = n THEN 0.99 ELSE c12::DOUBLE / n END) AS other FROM totals)
+SELECT s.corpus, s.decade, s.w1, s.w2, any_value(npmi) AS npmi, CAST(count(r) AS INTEGER) AS samples, min(other) AS npmi_low, max(other) AS npmi_high
+FROM scores s LEFT JOIN rescored t ON (t.corpus, t.decade, t.w1, t.w2) = (s.corpus, s.decade, s.w1, s.w2)
+GROUP BY s.corpus, s.decade, s.w1, s.w2"""
+
+PAIR_DISTANCES_SQL = r"""
+WITH stopwords AS (SELECT DISTINCT corpus, regexp_replace(entry, chr(13) || '$', '') AS word FROM stop_lists),
+lines AS (
+  SELECT volume_id, corpus, CAST(pub_year - pub_year % 10 AS INTEGER) AS decade, unnest(string_split(body, chr(10))) AS line
+  FROM (SELECT DISTINCT * FROM volumes) WHERE pub_year IS NOT NULL),
+tokens AS (SELECT volume_id, corpus, decade, regexp_extract_all(lower(line), '[^ \t\r]+') AS t FROM lines),
+pairs AS (
+  SELECT volume_id, corpus, decade, d, unnest(t[1:len(t) - d]) AS w1, unnest(t[1 + d:len(t)]) AS w2
+  FROM tokens, range(1, 6) r(d) WHERE len(t) > d),
+kept AS (
+  SELECT * FROM pairs p WHERE NOT EXISTS (SELECT 1 FROM stopwords s WHERE s.corpus = p.corpus AND s.word IN (p.w1, p.w2)))
+SELECT corpus, decade, w1, w2, count(*) AS occurrences, count(*) FILTER (d > 1) AS apart, count(DISTINCT volume_id) AS volumes,
+       avg(d) AS mean_distance, stddev_pop(d) AS distance_sd, CAST(min(d) FILTER (d = peak) AS INTEGER) AS peak_distance
+FROM (SELECT *, first_value(d) OVER (PARTITION BY corpus, decade, w1, w2 ORDER BY n DESC, d) AS peak
+      FROM (SELECT *, count(*) OVER (PARTITION BY corpus, decade, w1, w2, d) AS n FROM kept))
+GROUP BY corpus, decade, w1, w2"""
+
+JUDGEMENTS_AS_OF_SQL = COLLOCATION_STEPS_SQL + r"""
+, judged AS MATERIALIZED (
+  SELECT judgement_id, lower(corpus) AS corpus, decade, lower(trim(w1, e' \t\n\r\x0b\x0c')) AS w1,
+         lower(trim(w2, e' \t\n\r\x0b\x0c')) AS w2, is_collocation, judged_at FROM judged_pairs),
+arrived AS MATERIALIZED (
+  SELECT c.*, g.ingested_at FROM clean c JOIN (SELECT DISTINCT src_file, rec_key, ingested_at FROM gram_records) g USING (src_file, rec_key)),
+early AS (
+  SELECT t.corpus, t.decade, t.judged_at, a.w1, a.w2, sum(a.occurrences) AS c12
+  FROM (SELECT DISTINCT corpus, decade, judged_at FROM judged) t
+  JOIN arrived a ON a.corpus = t.corpus AND a.decade = t.decade AND a.ingested_at <= t.judged_at
+  GROUP BY ALL HAVING sum(a.occurrences) > 0),
+totals AS (
+  SELECT *, sum(c12) OVER (PARTITION BY corpus, decade, judged_at, w1) AS c1, sum(c12) OVER (PARTITION BY corpus, decade, judged_at, w2) AS c2,
+         sum(c12) OVER (PARTITION BY corpus, decade, judged_at) AS n FROM early)
+SELECT j.judgement_id, j.corpus, j.decade, j.w1, j.w2, j.is_collocation, CAST(t.c12 AS BIGINT) AS c12_then,
+       -(ln(t.c12) + ln(t.n) - ln(t.c1) - ln(t.c2)) / ln(CASE WHEN t.c12 = t.n THEN 0.99 ELSE t.c12::DOUBLE / t.n END) AS npmi_then,
+       s.c12 AS c12_now, s.npmi AS npmi_now
+FROM judged j
+LEFT JOIN totals t ON (t.corpus, t.decade, t.judged_at, t.w1, t.w2) = (j.corpus, j.decade, j.judged_at, j.w1, j.w2)
+LEFT JOIN scores s ON (s.corpus, s.decade, s.w1, s.w2) = (j.corpus, j.decade, j.w1, j.w2)"""

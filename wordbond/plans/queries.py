@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond.functions.columns import decade_of
-from wordbond.operators import analysis, approx, bursts, clusters, company, counts, judgements, prepare, records, requests, scores, selection, similarity
+from wordbond.operators import analysis, approx, bursts, clusters, company, counts, distances, history, judgements, prepare, records, requests, resampling, scores, selection, similarity
 from wordbond.plans import incremental, jobs, pipeline
 from wordbond.session import reliable_checkpoint, scratch_path
 from wordbond.sources.corpus import read_records
@@ -352,6 +352,24 @@ def spelling_variants(spark: SparkSession, d: str) -> DataFrame:
     return similarity.spelling_variants(_scores(spark, d))
 
 
+def npmi_intervals(spark: SparkSession, d: str) -> DataFrame:
+    """Every pair's NPMI with its range over twenty resampled corpora."""
+    return resampling.npmi_intervals(_clean(spark, d))
+
+
+def pair_distances(spark: SparkSession, d: str) -> DataFrame:
+    """How far apart the words of a pair stand in the books, up to five places."""
+    vols = _volumes(spark, d)
+    stops, small = checked_stopwords(_stopwords(spark, d), pipeline.corpora_of(vols))
+    return distances.pair_distances(vols, stops, 5, small)
+
+
+def judgements_as_of(spark: SparkSession, d: str) -> DataFrame:
+    """Each judgement beside its pair's score when it was judged, and now."""
+    clean = pipeline.clean_records(_records(spark, d), _stopwords(spark, d), keep=["ingested_at"])
+    return history.judgements_as_of(spark.read.parquet(f"{d}/judged_pairs.parquet"), clean)
+
+
 def stopword_impact(spark: SparkSession, d: str) -> DataFrame:
     prepared = prepare.bucket_decade(prepare.fold_case(_parsed(spark, d)))
     stops, small = checked_stopwords(_stopwords(spark, d), pipeline.corpora_of(_records(spark, d)))
