@@ -264,6 +264,44 @@ def test_leaks_are_found_exact_and_near(spark, none):
     assert decontaminate.leaks(none, benchmark).count() == 0
 
 
+def test_leaks_equal_a_search_of_all_windows(spark):
+    """Made-up items and documents: swapped parts, changed words, repeats, short documents, clashing names."""
+
+    def shingles(text):
+        found = [_low(w) for w in _words(text or "")]
+        return [tuple(found[i : i + 5]) for i in range(len(found) - 4)]
+
+    def best(text, item):
+        a, b = shingles(text), collections.Counter(shingles(item))
+        size, total = b.total(), 0
+        for i in range(max(len(a) - size, 0) + 1):
+            window = collections.Counter(a[i : i + size])
+            if window and size:
+                total = max(total, (window & b).total() / (window | b).total())
+        return total
+
+    rng = random.Random(8)
+    items = [_sentence(rng, n, 10**6) for n in (5, 9, 30, 60, 60, 100)] + ["la " * 40 + "di da", None, "", "too short"]
+    items.append(items[3])
+    texts = [None, "", "a b", "x " * 5000, "la " * 300, items[6], items[5][:-60]]
+    for item in items[2:6]:
+        w = item.split()
+        half = len(w) // 2
+        texts += [" ".join(w[half:] + w[:half]), f"{_sentence(rng, 70)} {' '.join(w[half:] + w[:half])} {_sentence(rng, 90)}", f"{item} {item}"]
+        for changed in range(1, 5):
+            new = list(w)
+            for place in rng.sample(range(len(w)), changed):
+                new[place] = "other"
+            texts.append(f"{_sentence(rng, rng.randint(0, 40))} {' '.join(new)} {_sentence(rng, rng.randint(0, 40))}")
+    texts.append(_sentence(rng, 20000) + " " + items[4])
+    docs = spark.createDataFrame([(i, x, 1, 2, "s") for i, x in enumerate(texts)], "doc_id bigint, text string, length int, item_id int, shingles string")
+    benchmark = spark.createDataFrame([(i, x, 3) for i, x in enumerate(items)], "item_id bigint, text string, doc_id int")
+    want = {(d, i): round(s, 9) for d, x in enumerate(texts) for i, y in enumerate(items) if (s := best(x, y)) >= 0.8}
+    got = decontaminate.leaks(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in got} == want and len(got) == len(want) > 20
+    assert decontaminate.leaks(docs, benchmark.limit(0)).count() == 0
+
+
 def test_classifier_ranks_unseen_documents(spark):
     rng = random.Random(4)
     rows = [(i, _sentence(rng, 40) if i % 3 else " ".join(w + "!!" for w in _sentence(rng, 40).split())) for i in range(400)]

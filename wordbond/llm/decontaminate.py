@@ -1,8 +1,10 @@
 """Finds benchmark items inside documents, exact or slightly changed.
 
 A document can only hold an item if it shares a five-word shingle with one, which a bit
-table of fixed size tells without a join. Around each shared shingle lies a window of the
-item's size. Windows and items get 64-bit SimHash fingerprints. Fingerprints are cut into
+table of fixed size tells without a join. Every window of an item's size is searched that
+begins in a shared shingle and holds as many of them as the similarity demands: moving a
+window on to its first shared shingle never loses one, so no better window is left out.
+Windows and items get 64-bit SimHash fingerprints. Fingerprints are cut into
 eight blocks; within the radius at least one block differs in two bits or fewer, so an
 equality join with each item's close block values finds every pair in the radius. The
 pairs are then verified by their exact weighted shingle similarity.
@@ -44,7 +46,11 @@ def simhash(hashes: Column) -> Column:
 
 def weighted(hashes: Column) -> Column:
     """The hashes with their repeats told apart, so that sets of them compare as weighted sets."""
-    return F.transform(hashes, lambda h, i: F.xxhash64(h, F.size(F.filter(F.slice(hashes, 1, i), lambda x: x == h))))
+    # In sorted order, a repeat's number is the largest distance to an equal hash before it, found bit by bit.
+    steps = F.array(*[F.lit(1 << b) for b in range(30, -1, -1)])
+    back = lambda s, x, i: F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(s, F.greatest(i - n - step, F.lit(-1))) == x, n + step).otherwise(n))
+    number = lambda s, x, i: F.when(F.get(s, i - 1) == x, back(s, x, i)).otherwise(F.lit(0))
+    return F.get(F.transform(F.array(F.sort_array(hashes)), lambda s: F.transform(s, lambda x, i: F.xxhash64(x, number(s, x, i)))), 0)
 
 
 def blocks(bits: Column) -> Column:
@@ -75,9 +81,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY)
     document's ``xxhash64(text)``.
 
     A window of as many words as the item counts when their weighted five-word shingles
-    overlap by ``similarity`` or more (common weight over total weight). Items and documents
-    of fewer than five words, null texts included, hold no shingle and match nothing.
-    Repeated rows give one result. Documents without a leak have no row.
+    overlap by ``similarity`` (above 0) or more: common weight over total weight. A document
+    shorter than the item is one window. Of equally similar windows the first that begins in
+    a shingle shared with an item of that length is reported. Items and documents of fewer
+    than five words, null texts included, hold no shingle and match nothing; an empty
+    benchmark matches nothing. Repeated rows give one result, other columns are ignored.
+    Documents without a leak have no row.
     """
     items = reliable_checkpoint(benchmark.select("item_id", shingles(F.col("text")).alias("shingles")).where(F.size("shingles") > 0).withColumn("length", F.size("shingles")).withColumn("bits", simhash(F.col("shingles"))))
     known = shingle_table(items)
@@ -86,13 +95,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY)
     rows = docs.select("doc_id", F.xxhash64("text").alias("content"), shingles(F.col("text")).alias("shingles"))
     suspects = reliable_checkpoint(rows.where(F.exists("shingles", suspected)))
 
-    hits = suspects.select("doc_id", "content", F.posexplode("shingles").alias("at", "h")).where(suspected(F.col("h")))
-    spots = items.select("length", F.posexplode("shingles").alias("within", "h")).distinct()
-    starts = hits.join(spots, "h").select("doc_id", "content", "length", (F.col("at") - F.col("within")).alias("start")).distinct()
-    texts = suspects.select("content", "shingles").dropDuplicates(["content"])
     # Copies of a document are searched once.
-    inside = F.greatest(F.least("start", F.size("shingles") - F.col("length")), F.lit(0))
-    windows = starts.select("content", "length", "start").distinct().join(texts, "content").select("content", "length", inside.alias("start"), F.slice("shingles", inside + 1, F.col("length")).alias("window")).withColumn("window_id", F.xxhash64("window"))
+    texts = reliable_checkpoint(suspects.select("content", "shingles").dropDuplicates(["content"]))
+    hits = texts.select("content", F.size("shingles").alias("size"), F.posexplode("shingles").alias("at", "h")).where(suspected(F.col("h")))
+    spots = items.select("length", F.explode("shingles").alias("h")).distinct()
+    shared = hits.join(spots, "h").groupBy("content", "size", "length").agg(F.sort_array(F.collect_list("at")).alias("at"))  # at most a document's shingles
+    # Similarity s of sets of a and b shingles takes s * (a + b) / (1 + s) common ones.
+    needed = F.ceil(F.lit(similarity / (1 + similarity)) * (F.least("size", "length") + F.col("length")) - F.lit(1e-6)).cast("int")
+    full = F.filter("at", lambda p, i: F.get("at", i + F.col("needed") - 1) < p + F.col("length"))
+    last = F.greatest(F.col("size") - F.col("length"), F.lit(0))
+    starts = shared.withColumn("needed", needed).where(F.size("at") >= F.col("needed"))
+    starts = starts.select("content", "length", F.explode(F.array_distinct(F.transform(full, lambda p: F.least(p, last)))).alias("start"))
+    windows = starts.join(texts, "content").select("content", "length", "start", F.slice("shingles", F.col("start") + 1, F.col("length")).alias("window")).withColumn("window_id", F.xxhash64("window"))
     windows = reliable_checkpoint(windows)
     distinct = windows.groupBy("window_id", "length").agg(F.first("window").alias("window")).withColumn("bits", simhash(F.col("window")))
 
