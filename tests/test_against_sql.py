@@ -72,6 +72,8 @@ CASES = [
     ("spelling_variants", q.spelling_variants, sql.SPELLING_VARIANTS_SQL),
     ("npmi_intervals", q.npmi_intervals, sql.NPMI_INTERVALS_SQL),
     ("pair_distances", q.pair_distances, sql.PAIR_DISTANCES_SQL),
+    ("collocation_concordance", q.collocation_concordance, sql.CONCORDANCE_SQL),
+    ("volume_dating", q.volume_dating, sql.VOLUME_DATING_SQL),
     ("judgements_as_of", q.judgements_as_of, sql.JUDGEMENTS_AS_OF_SQL),
     ("dedupe_replayed_records", q.dedupe_replayed_records, sql.RECORD_DELIVERIES_SQL),
 ]

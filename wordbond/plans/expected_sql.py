@@ -510,3 +510,33 @@ SELECT j.judgement_id, j.corpus, j.decade, j.w1, j.w2, j.is_collocation, CAST(t.
 FROM judged j
 LEFT JOIN totals t ON (t.corpus, t.decade, t.judged_at, t.w1, t.w2) = (j.corpus, j.decade, j.judged_at, j.w1, j.w2)
 LEFT JOIN scores s ON (s.corpus, s.decade, s.w1, s.w2) = (j.corpus, j.decade, j.w1, j.w2)"""
+
+CONCORDANCE_SQL = "WITH chosen AS (" + BOOK_SELECTION_SQL + r"""),
+bodies AS (
+  SELECT volume_id, corpus, CAST(pub_year - pub_year % 10 AS INTEGER) AS decade, string_split(body, chr(10)) AS lines
+  FROM (SELECT DISTINCT * FROM volumes) WHERE pub_year IS NOT NULL),
+tokens AS (
+  SELECT volume_id, corpus, decade, line_no, regexp_extract_all(lines[line_no], '[^ \t\r]+') AS t
+  FROM (SELECT *, unnest(range(1, len(lines) + 1)) AS line_no FROM bodies)),
+places AS (SELECT *, unnest(range(1, len(t))) AS position FROM tokens)
+SELECT p.corpus, p.decade, c.w1, c.w2, volume_id, CAST(line_no AS INTEGER) AS line_no, CAST(position AS INTEGER) AS position,
+       array_to_string(t[greatest(position - 5, 1):position + 6], ' ') AS context
+FROM places p JOIN chosen c ON (c.corpus, c.decade, c.w1, c.w2) = (p.corpus, p.decade, lower(t[position]), lower(t[position + 1]))"""
+
+VOLUME_DATING_SQL = COLLOCATION_STEPS_SQL + r"""
+, books AS (SELECT DISTINCT * FROM volumes),
+lefts AS MATERIALIZED (SELECT corpus, decade, w1, sum(c12) AS c1 FROM pairs GROUP BY ALL),
+candidates AS (
+  SELECT corpus, decade, sum(c1) AS n, (SELECT count(DISTINCT w1) FROM lefts o WHERE o.corpus = l.corpus) AS v FROM lefts l GROUP BY corpus, decade),
+evidence AS MATERIALIZED (
+  SELECT volume_id, corpus, word, count(*) AS times
+  FROM (SELECT volume_id, corpus, lower(unnest(regexp_extract_all(body, '[^ \t\r\n]+'))) AS word FROM books)
+  WHERE (corpus, word) IN (SELECT (corpus, w1) FROM lefts) GROUP BY ALL),
+likelihoods AS (
+  SELECT volume_id, c.decade, sum(times * ln((coalesce(c1, 0) + 1)::DOUBLE / (n + v)::DOUBLE)) AS score
+  FROM evidence e JOIN candidates c USING (corpus) LEFT JOIN lefts l ON (l.corpus, l.decade, l.w1) = (e.corpus, c.decade, e.word)
+  GROUP BY volume_id, c.decade),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY volume_id ORDER BY round(score, 7) DESC, decade) AS place FROM likelihoods)
+SELECT volume_id, corpus, CAST(pub_year - pub_year % 10 AS INTEGER) AS stated_decade, a.decade AS estimated_decade,
+       a.score - b.score AS margin, CAST(coalesce((SELECT sum(times) FROM evidence e WHERE e.volume_id = v.volume_id), 0) AS BIGINT) AS tokens
+FROM books v LEFT JOIN (SELECT * FROM ranked WHERE place = 1) a USING (volume_id) LEFT JOIN (SELECT * FROM ranked WHERE place = 2) b USING (volume_id)"""

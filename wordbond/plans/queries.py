@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordbond.functions.columns import decade_of
-from wordbond.operators import analysis, approx, bursts, clusters, company, counts, distances, history, judgements, prepare, records, requests, resampling, scores, selection, similarity
+from wordbond.operators import analysis, approx, books, bursts, clusters, company, counts, distances, history, judgements, prepare, records, requests, resampling, scores, selection, similarity
 from wordbond.plans import incremental, jobs, pipeline
 from wordbond.session import reliable_checkpoint, scratch_path
 from wordbond.sources.corpus import read_records
@@ -59,8 +59,8 @@ def _parsed(spark, d):
 
 
 def _volumes(spark, d):
-    # Copies of a volume are identical rows.
-    return spark.read.parquet(f"{d}/volumes.parquet").distinct()
+    # Copies of a volume are identical rows, so its id tells them; the body is no shuffle key.
+    return spark.read.parquet(f"{d}/volumes.parquet").dropDuplicates(["volume_id"])
 
 
 # --- parsing and records -----------------------------------------------------
@@ -364,6 +364,18 @@ def pair_distances(spark: SparkSession, d: str) -> DataFrame:
     return distances.pair_distances(vols, stops, 5, small)
 
 
+def collocation_concordance(spark: SparkSession, d: str) -> DataFrame:
+    """Every place in the books where one of their collocations occurs, in its context."""
+    vols = _volumes(spark, d)
+    stops, small = checked_stopwords(_stopwords(spark, d), pipeline.corpora_of(vols))
+    return books.concordance(vols, volume_collocations(spark, d), stops, 5, small)
+
+
+def volume_dating(spark: SparkSession, d: str) -> DataFrame:
+    """Each book's most likely decade by its wording, for books with no or an implausible year."""
+    return books.date_volumes(_volumes(spark, d), reliable_checkpoint(_pairs(spark, d)))
+
+
 def judgements_as_of(spark: SparkSession, d: str) -> DataFrame:
     """Each judgement beside its pair's score when it was judged, and now."""
     clean = pipeline.clean_records(_records(spark, d), _stopwords(spark, d), keep=["ingested_at"])
