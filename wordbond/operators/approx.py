@@ -20,24 +20,27 @@ def approx_vocabulary_size(pairs: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_npmi_quantiles(scores: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_npmi_quantiles(scores: DataFrame, accuracy: int = 10_000, error: float = 0.01) -> DataFrame:
     """Exact pair count and approximate 50th, 90th and 99th NPMI percentiles per decade.
 
-    Uses Spark's quantile summaries (rank error about ``1 / accuracy``), merged
-    across tasks.
+    Spark's quantile summaries (rank error about ``1 / accuracy``) name a score for each
+    quantile. Many pairs may share it, which puts its rank far above the quantile, so a
+    second pass counts the pairs up to it and below it, and takes the next lower score where
+    only that one's rank is within ``error`` of the quantile, as a share of the pairs.
     """
-    q = F.percentile_approx("npmi", [0.5, 0.9, 0.99], accuracy)
-    return (
-        scores.groupBy(*DECADE)
-        .agg(F.count(F.lit(1)).alias("pairs"), q.alias("_q"))
-        .select(
-            *DECADE,
-            F.col("pairs").cast("bigint"),
-            F.col("_q")[0].alias("q50"),
-            F.col("_q")[1].alias("q90"),
-            F.col("_q")[2].alias("q99"),
-        )
-    )
+    shares = {"q50": 0.5, "q90": 0.9, "q99": 0.99}
+    rough = scores.groupBy(*DECADE).agg(F.percentile_approx("npmi", list(shares.values()), accuracy).alias("_q"))
+    measured, chosen = [F.count(F.lit(1)).cast("bigint").alias("pairs")], []
+    for i, (name, share) in enumerate(shares.items()):
+        reached = F.col("npmi") <= F.col("_q")[i]
+        below = F.col("npmi") < F.col("_q")[i]
+        for side, test in (("at", reached), ("below", below)):
+            measured.append(F.struct(F.count_if(test).alias("rank"), F.max(F.when(test, F.col("npmi"))).alias("score")).alias(f"_{side}_{name}"))
+        near = lambda side: F.abs(F.col(f"_{side}_{name}.rank") - F.col("pairs") * share) <= F.col("pairs") * error
+        lower = F.col(f"_below_{name}.score").isNotNull() & near("below") & ~near("at")
+        chosen.append(F.when(lower, F.col(f"_below_{name}.score")).otherwise(F.col(f"_at_{name}.score")).alias(name))
+    # One row per decade is broadcast.
+    return scores.join(F.broadcast(rough), DECADE).groupBy(*DECADE).agg(*measured).select(*DECADE, "pairs", *chosen)
 
 
 def approx_heavy_pairs(pairs: DataFrame, phi: float = 0.001, eps: float = 0.0005) -> DataFrame:
