@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from wordbond.operators import similarity
 from wordbond.operators.clusters import word_clusters
 from wordbond.operators.similarity import similar_words, spelling_variants
 
@@ -46,6 +47,24 @@ def test_no_similar_word_is_missed(spark, least):
     assert len(want) > 10 and got == want
 
 
+def test_only_similar_words_are_compared_in_full(spark):
+    # Made-up scores: all words share a partner, but only w0 leans on it enough to be similar to the others.
+    scores = {f"w{i}": (5.0, 0.1) if i == 0 else (1.0, 0.7746) for i in range(60)}
+    rows = [("c", 1900, w, p, 1, x) for w, (common, own) in scores.items() for p, x in [("all", common), *((f"{w}-{k}", own) for k in range(5))]]
+    handed, compare = [], similarity.compared
+
+    def counted(couples, *more):
+        handed.append(couples.count())
+        return compare(couples, *more)
+
+    similarity.compared = counted
+    try:
+        assert similar_words(spark.createDataFrame(rows, SCHEMA), 0.3).count() == 59
+    finally:
+        similarity.compared = compare
+    assert handed == [59]
+
+
 def _one_apart(a, b):
     if abs(len(a) - len(b)) > 1 or a == b:
         return False

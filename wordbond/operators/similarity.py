@@ -3,17 +3,20 @@
 A word's profile has a weight for each partner and side: the sum of the pair's positive
 scores over all decades. Two words are as similar as the cosine of their profiles.
 
-Comparing all words that share any partner would compare most words with each other, since
-frequent words are partners of nearly all. Partners are therefore put into classes by how
-many words have them. The most frequent classes, as long as they cannot add up to the wanted
-similarity on their own, are left out when similar words are looked for. Two similar words
-share a partner among the others, in both of their profiles. Every couple found that way is
-then compared exactly, over whole profiles.
+A few partners are shared by most words, so the products of all shared weights are far more
+numerous than the profiles. They are never rows of a table: words are dealt into blocks, each
+two blocks meet in one task, and the task adds up their products in memory. Only the couples
+that are similar enough leave it, and these are then compared exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordbond.operators.company import LEAST_WEIGHT
@@ -21,8 +24,12 @@ from wordbond.session import reliable_checkpoint
 
 WORD = ["corpus", "word"]
 PARTNER = ["corpus", "side", "partner"]
-#: What rounding may take from a similarity.
-SLACK = 1e-9
+#: What rounding may take from a similarity of profiles with 32-bit weights.
+SLACK = 1e-6
+#: Words are dealt into at least so many blocks, and more where a block would hold more partners than this.
+LEAST_BLOCKS, BLOCK_PARTNERS = 8, 4_000_000
+#: Products and sums that a task holds at a time.
+CELLS = 2_000_000
 
 
 def profiles(scores: DataFrame) -> DataFrame:
@@ -56,20 +63,61 @@ def compared(couples: DataFrame, profile: DataFrame, sizes: DataFrame) -> DataFr
     return products.select("corpus", "a", "b", "shared_partners", (F.col("product") / F.col("lengths")).alias("similarity"))
 
 
+def block_products(a: pa.Table, b: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Similarities of all words in ``a`` (rows) with all in ``b`` (columns), some rows at a time, each with its first row's number."""
+    flat = lambda t, name: pc.list_flatten(t[name]).to_numpy()
+    word_of = lambda t: np.repeat(np.arange(len(t)), pc.list_value_length(t["partners"]).to_numpy())
+    a_word, a_partner, a_unit, width = word_of(a), flat(a, "partners"), flat(a, "units"), len(b)
+    order = np.argsort(flat(b, "partners"), kind="stable")
+    b_word, b_partner, b_unit = word_of(b)[order], flat(b, "partners")[order], flat(b, "units")[order]
+    start = np.searchsorted(b_partner, a_partner)
+    holders = np.searchsorted(b_partner, a_partner, "right") - start
+    # Partners of many words are multiplied as a dense matrix.
+    common = np.unique(a_partner[holders > width // 8])
+    place, b_place = np.searchsorted(common, a_partner), np.searchsorted(common, b_partner)
+    dense, b_dense = (np.isin(x, common) for x in (a_partner, b_partner))
+    columns = np.zeros((len(common), width))
+    np.add.at(columns, (b_place[b_dense], b_word[b_dense]), b_unit[b_dense])
+    holders[dense] = 0
+    work = np.cumsum(np.bincount(a_word, holders, len(a)) + width)
+    cuts = np.unique([0, *np.searchsorted(work, np.arange(CELLS, work[-1], CELLS)), len(a)])
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        own = slice(*np.searchsorted(a_word, [low, high]))
+        n, row = holders[own], a_word[own] - low
+        met = np.arange(n.sum()) + np.repeat(start[own] - np.cumsum(n) + n, n)
+        sums = np.bincount(np.repeat(row * width, n) + b_word[met], np.repeat(a_unit[own], n) * b_unit[met], (high - low) * width)
+        rows = np.zeros((high - low, len(common)))
+        np.add.at(rows, (row[dense[own]], place[own][dense[own]]), a_unit[own][dense[own]])
+        yield low, sums.reshape(high - low, width) + rows @ columns
+
+
 def couples_in_reach(profile: DataFrame, sizes: DataFrame, min_similarity: float) -> DataFrame:
-    """``corpus, a, b`` for all words that can be similar enough, each couple once with ``a`` before ``b``."""
-    unit = profile.join(sizes, WORD).select(*WORD, "side", "partner", (F.col("weight") / F.col("length")).alias("unit"))
-    holders = unit.groupBy(*PARTNER).agg(F.floor(F.log2(F.count(F.lit(1)).cast("double"))).alias("class"), F.max("unit").alias("most"), F.count(F.lit(1)).alias("words"))
-    unit = reliable_checkpoint(unit.join(holders.where("words > 1").drop("words"), PARTNER).hint("rebalance"))
-    # A handful of classes for each word; the sums run from the most frequent class down.
-    classes = unit.groupBy(*WORD, "class").agg(F.sum(F.col("unit") * F.col("unit")).alias("square"), F.sum(F.col("unit") * F.col("most")).alias("bound"))
-    down = Window.partitionBy(*WORD).orderBy(F.desc("class"))
-    enough = (F.sqrt(F.sum("square").over(down)) >= min_similarity - SLACK) & (F.sum("bound").over(down) >= min_similarity - SLACK)
-    searched = unit.join(classes.select(*WORD, "class", enough.alias("enough")).where("enough"), [*WORD, "class"])
-    # Dealt by size, so that the join can split a partner that very many words have.
-    searched = reliable_checkpoint(searched.select(*PARTNER, "word").hint("rebalance"))
-    a, b = (searched.withColumnRenamed("word", x) for x in "ab")
-    return a.join(b, PARTNER).where("a < b").select("corpus", "a", "b").distinct()
+    """``corpus, a, b`` for all words that can be similar enough, each couple once with ``a`` before ``b``.
+
+    Partners are told apart by a 32-bit hash. Weights are positive, so partners taken for
+    each other can only add a couple, never hide one.
+    """
+    partners = sizes.agg(F.sum("partners")).first()[0] or 0
+    blocks = max(LEAST_BLOCKS, -(-partners // BLOCK_PARTNERS))
+    unit = profile.join(sizes, WORD).select(*WORD, F.struct(F.hash("side", "partner").alias("partner"), (F.col("weight") / F.col("length")).cast("float").alias("unit")).alias("entry"))
+    words = unit.groupBy(*WORD).agg(F.collect_list("entry").alias("entries"))
+    words = words.select(*WORD, F.pmod(F.xxhash64("word"), F.lit(blocks)).cast("int").alias("block"), F.col("entries.partner").alias("partners"), F.col("entries.unit").alias("units"))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    dealt = words.select("*", other).select(*words.columns, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+
+    def near(rows: pa.Table) -> pa.Table:
+        i, j = rows["i"][0], rows["j"][0]
+        a, b = (rows.filter(pc.equal(rows["block"], x)) for x in (i, j))
+        found = [(np.empty(0, int), np.empty(0, int))]
+        for low, sums in block_products(a, b) if len(a) and len(b) else ():
+            x, y = np.nonzero(sums >= min_similarity - SLACK)
+            once = x + low < y if i == j else slice(None)
+            found.append((x[once] + low, y[once]))
+        x, y = (np.concatenate(z) for z in zip(*found))
+        return pa.table({"corpus": a["corpus"].take(x), "a": a["word"].take(x), "b": b["word"].take(y)})
+
+    couples = dealt.groupBy("corpus", "i", "j").applyInArrow(near, "corpus string, a string, b string")
+    return couples.select("corpus", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def similar_words(scores: DataFrame, min_similarity: float = 0.3, min_partners: int = 5) -> DataFrame:
@@ -80,7 +128,7 @@ def similar_words(scores: DataFrame, min_similarity: float = 0.3, min_partners:
     profile = profiles(scores)
     sizes = reliable_checkpoint(profile_sizes(profile).where(F.col("partners") >= min_partners))
     profile = reliable_checkpoint(profile.join(sizes.select(*WORD), WORD, "left_semi"))
-    couples = couples_in_reach(profile, sizes, min_similarity)
+    couples = reliable_checkpoint(couples_in_reach(profile, sizes, min_similarity))
     found = compared(couples, profile, sizes).where(F.col("similarity") >= min_similarity)
     return found.select("corpus", F.col("a").alias("word"), F.col("b").alias("similar_word"), "shared_partners", "similarity")
 
