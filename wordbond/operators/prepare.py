@@ -49,16 +49,15 @@ def remove_stopwords(ngrams: DataFrame, stopwords: DataFrame, broadcast: bool =
     )
 
 
-def tokenize_bigrams(texts: DataFrame, text_col: str, year_col: str, group_cols: list[str] | None = None) -> DataFrame:
-    """Count adjacent token pairs per year in raw text.
+def adjacent_pairs(texts: DataFrame, text_col: str, year_col: str, group_cols: list[str] | None = None) -> DataFrame:
+    """Every adjacent token pair in raw text, with its year.
 
     Each text is split at line feeds; within a line tokens are maximal runs of
     characters other than space, tab and carriage return, and each pair of
     consecutive tokens is one occurrence. Pairs never cross a line break. Rows
     with a NULL text or year give nothing.
 
-    Output: ``*group_cols, year, w1, w2, occurrences``. The count is a partial
-    aggregate per task before the shuffle, so frequent pairs are combined early.
+    Output: ``*group_cols, year, w1, w2, occurrences``, one row for each occurrence.
     """
     group_cols = list(group_cols or [])
     lines = texts.where(F.col(text_col).isNotNull() & F.col(year_col).isNotNull()).select(
@@ -67,7 +66,7 @@ def tokenize_bigrams(texts: DataFrame, text_col: str, year_col: str, group_cols:
         F.explode(F.split(F.col(text_col), "\n")).alias("_line"),
     )
     tokens = lines.select(*group_cols, "year", F.regexp_extract_all("_line", F.lit(TOKEN_PATTERN), 0).alias("_t"))
-    pairs = tokens.where(F.size("_t") >= 2).select(
+    return tokens.where(F.size("_t") >= 2).select(
         *group_cols,
         "year",
         F.inline(
@@ -76,5 +75,15 @@ def tokenize_bigrams(texts: DataFrame, text_col: str, year_col: str, group_cols:
                 F.slice("_t", 2, F.size("_t") - 1).alias("w2"),
             )
         ),
+        F.lit(1).cast("bigint").alias("occurrences"),
     )
-    return pairs.groupBy(*group_cols, "year", "w1", "w2").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def tokenize_bigrams(texts: DataFrame, text_col: str, year_col: str, group_cols: list[str] | None = None) -> DataFrame:
+    """Count the :func:`adjacent_pairs` of raw text per year.
+
+    Output: ``*group_cols, year, w1, w2, occurrences``. The count is a partial
+    aggregate per task before the shuffle, so frequent pairs are combined early.
+    """
+    pairs = adjacent_pairs(texts, text_col, year_col, group_cols)
+    return pairs.groupBy(*(group_cols or []), "year", "w1", "w2").agg(F.count(F.lit(1)).alias("occurrences"))
