@@ -86,12 +86,8 @@ def threshold_sweep(shares: DataFrame, valid_requests: DataFrame) -> DataFrame:
 def request_selections(shares: DataFrame, valid_requests: DataFrame) -> DataFrame:
     """The pairs that each request selects, as ``request_id`` beside the columns of ``shares``.
 
-    Equal thresholds are tested once. Pairs and thresholds meet in as many slots as there
-    are shuffle partitions, since a corpus alone would be one task.
+    People type the requests, so they are few and go to the pairs, which stay where they are.
     """
-    slots = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tests = valid_requests.select(*THRESHOLDS).distinct().withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    dealt = shares.withColumn("slot", F.pmod(F.xxhash64("decade", "w1", "w2"), F.lit(slots)).cast("int"))
     passes = (F.col("npmi") >= F.col("min_npmi")) | F.coalesce(F.col("rel_npmi") >= F.col("min_rel_npmi"), F.lit(False))
-    chosen = dealt.join(tests, ["corpus", "slot"]).where(passes)
-    return chosen.join(valid_requests.select("request_id", *THRESHOLDS), THRESHOLDS).select("request_id", *shares.columns)
+    asked = F.broadcast(valid_requests.select("request_id", *THRESHOLDS))
+    return shares.join(asked, "corpus").where(passes).select("request_id", *shares.columns)

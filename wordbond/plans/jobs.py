@@ -238,19 +238,20 @@ def request_reports(spark: SparkSession, requests: DataFrame, scores_path: str,
 
     Invalid requests are written with their reason to ``out_dir/invalid`` and
     produce nothing else. The selected rows of all valid requests are computed
-    in one job, which tests equal thresholds once, and written partitioned by request, as Parquet under ``out_dir/selected``
+    from pairs sorted once, and written partitioned by request, as Parquet under ``out_dir/selected``
     and as one text report per request under ``out_dir/text/request_id=<id>``.
     Returns ``request_id, corpus, decade, w1, w2, npmi``.
     """
     checked = run_request_validation(requests)
     checked.where(~F.col("valid")).write.mode("errorifexists").parquet(f"{out_dir}/invalid")
     valid = checked.where(F.col("valid")).select("request_id", "corpus", "min_npmi", "min_rel_npmi")
-    shares = relative_npmi(load_scores(spark, scores_path))
+    # The pairs are dealt in report order once, before they are multiplied by the requests.
+    shares = relative_npmi(load_scores(spark, scores_path)).repartitionByRange(*report_order())
     selected = request_selections(shares, valid).select("request_id", *COLLOCATION_COLUMNS)
     selected.write.mode("errorifexists").partitionBy("request_id").parquet(f"{out_dir}/selected")
     stored = _read_selected(spark, f"{out_dir}/selected", "request_id bigint, ")
     (
-        stored.orderBy(F.col("request_id"), *report_order())
+        selected.sortWithinPartitions("request_id", *report_order())
         .select("request_id", report_line().alias("value"))
         .write.mode("errorifexists")
         .partitionBy("request_id")
