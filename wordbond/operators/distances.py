@@ -10,6 +10,10 @@ from wordbond.operators.counts import PAIR
 from wordbond.operators.prepare import remove_stopwords
 
 
+#: Characters of text whose pairs one task counts at most, about; longer volumes stay whole.
+TASK_CHARACTERS = 1_000_000
+
+
 def pair_distances(volumes: DataFrame, stopwords: DataFrame, reach: int = 5, broadcast: bool = True) -> DataFrame:
     """How often, in how many volumes and at which distances two words stand in one line.
 
@@ -20,7 +24,10 @@ def pair_distances(volumes: DataFrame, stopwords: DataFrame, reach: int = 5, bro
     occurrences, apart`` (at distance 2 or more), ``volumes, mean_distance, distance_sd,
     peak_distance`` (the most frequent, the smallest of several).
     """
-    lines = volumes.where("body is not null and pub_year is not null").select(
+    dated = volumes.where("body is not null and pub_year is not null")
+    # A text has many more pairs than characters in a shuffle, so tasks are dealt by its length.
+    tasks = -(-(dated.agg(F.sum(F.length("body"))).first()[0] or 0) // TASK_CHARACTERS)
+    lines = dated.repartition(max(tasks, volumes.sparkSession.sparkContext.defaultParallelism), "volume_id").select(
         "volume_id", "corpus", decade_of(F.col("pub_year").cast("int")).alias("decade"), F.explode(F.split("body", "\n", -1)).alias("line")
     )
     tokens = lines.select("volume_id", "corpus", "decade", F.regexp_extract_all(F.lower("line"), F.lit(TOKEN_PATTERN), 0).alias("t")).where(F.size("t") >= 2)
