@@ -109,8 +109,9 @@ def collocations_from_ngrams(
 ) -> DataFrame:
     """The query over ready 2-gram rows (``corpus, year, w1, w2, occurrences``).
 
-    Used for corpora derived from raw text, where every row is already one
-    distinct (corpus, year, pair) count. Every corpus in ``corpora`` needs a list.
+    Used for corpora derived from raw text. A pair may have any number of rows; they are
+    summed per decade only, so pairs are not shuffled by year before. Every corpus in
+    ``corpora`` needs a list.
     """
     low = parse_threshold(min_npmi, "min_npmi")
     rel = parse_threshold(min_rel_npmi, "min_rel_npmi")

@@ -211,7 +211,7 @@ def half_corpus_collocations(spark: SparkSession, d: str) -> DataFrame:
 def volume_collocations(spark: SparkSession, d: str) -> DataFrame:
     """Collocations per corpus and decade from raw book text."""
     vols = _volumes(spark, d)
-    ngrams = prepare.tokenize_bigrams(vols, "body", "pub_year", ["corpus"])
+    ngrams = prepare.adjacent_pairs(vols, "body", "pub_year", ["corpus"])
     corpora = sorted(r["corpus"] for r in vols.select("corpus").distinct().collect())
     return pipeline.collocations_from_ngrams(ngrams, _stopwords(spark, d), corpora, 0.5, 0.2)
 
