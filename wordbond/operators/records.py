@@ -63,16 +63,22 @@ def _reason() -> F.Column:
     )
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
+#: Records that one task tells apart at most, about, where their number is known.
+TASK_RECORDS = 500_000
+
+
+def distinct_records(records: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per record id; replayed deliveries are identical rows.
 
     Replays are rare, so combining them before the shuffle would cost a hash
     table per task and save almost nothing. Rows are instead hash-partitioned
     on the record id (even however skewed the words are) and identical rows
     are dropped after the shuffle, where the work is spread over all tasks and
-    the following pair aggregation runs in the same stage.
+    the following pair aggregation runs in the same stage. Short rows shrink a lot
+    in a shuffle, so their size there says little of the memory they need; ``tasks``
+    sets how many tasks share the work.
     """
-    return records.repartition(*RECORD_ID).distinct()
+    return (records.repartition(tasks, *RECORD_ID) if tasks else records.repartition(*RECORD_ID)).distinct()
 
 
 def parse_ngrams(records: DataFrame, deduplicate: bool = True, keep: Sequence[str] = ()) -> DataFrame:
@@ -136,7 +142,7 @@ def parse_reject_summary(records: DataFrame) -> DataFrame:
     tagged = _with_fields(records, ["src_file", "rec_key", "corpus"]).select(
         "src_file", "rec_key", "corpus", F.col("_reason").alias("reason")
     )
-    distinct = distinct_records(tagged)
+    distinct = distinct_records(tagged, max(records.sparkSession.sparkContext.defaultParallelism, -(-records.count() // TASK_RECORDS)))
     per_file = distinct.groupBy("corpus", "src_file").agg(F.count(F.lit(1)).alias("records"))
     rejects = (
         distinct.where(F.col("reason").isNotNull())
