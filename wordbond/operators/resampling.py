@@ -14,20 +14,23 @@ from wordbond.session import reliable_checkpoint
 
 #: Chance that a record is drawn at most 0, 1, 2, ... times; the last exceeds every 32-bit fraction.
 AT_MOST = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(13)))
+#: The same as eight hexadecimal digits, without those that every such number is below.
+HEX_AT_MOST = [f"{math.ceil(x * 2**32):08x}" for x in AT_MOST if math.ceil(x * 2**32) < 2**32]
 
 
 def draws(samples: int) -> Column:
     """How often each sample holds a record: Poisson numbers of mean 1 that depend on the record's id alone."""
-    digest = lambda r: F.md5(F.concat_ws(" ", r.cast("string"), F.col("src_file"), F.col("rec_key").cast("string")))
-    u = F.transform(F.sequence(F.lit(1), F.lit(samples)), lambda r: F.conv(F.substring(digest(r), 1, 8), 16, 10).cast("double") / 2**32)
+    record = F.concat_ws(" ", F.lit(""), "src_file", F.col("rec_key").cast("string"))
+    digests = F.transform(F.array(*[F.lit(str(r)) for r in range(1, samples + 1)]), lambda r: F.substring(F.md5(F.concat(r, record)), 1, 8))
 
-    def times(x: Column) -> Column:
-        found = F.when(x < AT_MOST[0], F.lit(0))
-        for k, chance in enumerate(AT_MOST[1:], 1):
-            found = found.when(x < chance, F.lit(k))
-        return found
+    def times(digest: Column) -> Column:
+        # Hexadecimal digits of equal number sort as the numbers do.
+        found = F.when(digest < HEX_AT_MOST[0], F.lit(0))
+        for k, chance in enumerate(HEX_AT_MOST[1:], 1):
+            found = found.when(digest < chance, F.lit(k))
+        return found.otherwise(F.lit(len(HEX_AT_MOST)))
 
-    return F.transform(u, times)
+    return F.transform(digests, times)
 
 
 def npmi_intervals(clean: DataFrame, samples: int = 20) -> DataFrame:
