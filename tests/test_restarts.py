@@ -36,6 +36,16 @@ def test_a_merge_stopped_after_its_first_table_is_taken_up_again(spark, tables,
     assert got == {("a", "b"): 5, ("a", "c"): 2, ("d", "b"): 1, ("e", "f"): 4}
 
 
+def test_pair_sums_are_stored_once_and_scores_need_no_shuffle(spark, tables, tmp_path, monkeypatch):
+    touched = incremental.merge_new_records(*tables, str(tmp_path / "state"))
+    assert not (tmp_path / "state" / "staged").exists()
+    hints, frame = [], type(touched)
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda self, name, *keys: hints.append(name) or hint(self, name, *keys))
+    scored = incremental.rescore_touched_decades(spark, str(tmp_path / "state"), str(tmp_path / "scores"), touched)
+    assert scored.count() == 4 and hints == []
+
+
 def test_a_reused_run_folder_follows_its_thresholds(spark, tables, tmp_path):
     rows, stops = tables
     run = lambda low, rel: jobs.chained_extraction(spark, ["x", low, rel], rows, stops, str(tmp_path / "run"), ["third"])

@@ -30,7 +30,7 @@ def strict_long(text: Column) -> Column:
 
 def rstrip_spaces(text: Column) -> Column:
     """Remove trailing U+0020 spaces only (tabs and other blanks are kept)."""
-    return F.regexp_replace(text, r" +\z", "")
+    return F.rtrim(text)
 
 
 def decade_of(year: Column) -> Column:

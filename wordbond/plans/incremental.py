@@ -20,6 +20,7 @@ from wordbond.operators.counts import PAIR, with_marginals
 from wordbond.operators.records import RECORD_ID, malformed_records, parse_ngrams
 from wordbond.operators.scores import score_npmi
 from wordbond.plans.pipeline import clean_records
+from wordbond.session import reliable_checkpoint
 from wordbond.sources import generations as G
 from wordbond.sources.store import COUNTS_SCHEMA, SCORES_SCHEMA
 
@@ -77,6 +78,8 @@ def known_records(records: DataFrame, ledger: DataFrame) -> DataFrame:
     Ledger files are sorted by bucket, so the filter is pushed to the Parquet scan and
     skips row groups of other buckets. Only bucket numbers reach the driver.
     """
+    if ledger.isEmpty():
+        return ledger.drop("bucket")
     buckets = ledger_rows(records).select("bucket").distinct().collect()
     return ledger.where(F.col("bucket").isin([r["bucket"] for r in buckets])).drop("bucket")
 
@@ -103,20 +106,17 @@ def merge_new_records(
     # Materialize the batch once: it feeds the deltas, the ledger and the touched list.
     fresh.write.mode("errorifexists").parquet(fresh_path)
     fresh = spark.read.parquet(fresh_path)
-    touched = fresh.select("corpus", "decade").distinct()
+    touched = reliable_checkpoint(fresh.select("corpus", "decade").distinct())
     if touched.isEmpty():
-        return spark.createDataFrame([], DECADE_SCHEMA)
-    deltas = fresh.groupBy(*PAIR).agg(F.sum("occurrences").cast("bigint").alias("total"))
-    old = G.read_current(spark, state_root, "pair_sums", PAIR_SUMS_SCHEMA).join(touched, ["corpus", "decade"], "left_semi")
-    sums = old.unionByName(deltas).groupBy(*PAIR).agg(F.sum("total").cast("bigint").alias("total"))
-    sums_path = f"{state_root}/staged/{uuid.uuid4().hex}"
-    sums.write.mode("errorifexists").parquet(sums_path)
-    sums = spark.read.schema(PAIR_SUMS_SCHEMA).parquet(sums_path)
-    pairs = sums.where(F.col("total") > 0).select(*PAIR, F.col("total").alias("c12"))
+        return touched
+    old = G.read_current(spark, state_root, "pair_sums", PAIR_SUMS_SCHEMA).join(F.broadcast(touched), ["corpus", "decade"], "left_semi")
+    added = fresh.select(*PAIR, F.col("occurrences").alias("total"))
+    sums = old.unionByName(added).groupBy(*PAIR).agg(F.sum("total").cast("bigint").alias("total"))
+    kept = lambda written: written["pair_sums"].where(F.col("total") > 0).select(*PAIR, F.col("total").alias("c12"))
     G.write_generation(
         state_root,
         touched,
-        {"pair_sums": sums, "counts": with_marginals(pairs)},
+        {"pair_sums": sums, "counts": lambda written: with_marginals(kept(written))},
         {"ledger": ledger_rows(fresh)},
     )
     return touched
@@ -128,9 +128,10 @@ def rescore_touched_decades(spark: SparkSession, state_root: str, scores_root: s
     Writes a new generation of the scores table holding exactly those decades
     and returns the current scores table.
     """
-    counts = current_counts(spark, state_root).join(touched, ["corpus", "decade"], "left_semi")
+    touched = reliable_checkpoint(touched.select("corpus", "decade").distinct())
     if not touched.isEmpty():
-        G.write_generation(scores_root, touched, {"scores": score_npmi(counts)})
+        counts = current_counts(spark, state_root).join(F.broadcast(touched), ["corpus", "decade"], "left_semi")
+        G.write_generation(scores_root, touched, {"scores": score_npmi(counts)}, in_place=True)
     return current_scores(spark, scores_root)
 
 

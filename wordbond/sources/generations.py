@@ -19,6 +19,7 @@ generations instead.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +43,25 @@ def committed_generations(spark: SparkSession, root: str) -> list[int]:
     return list(committed_attempts(spark, root))
 
 
-def write_generation(root: str, touched: DataFrame, by_decade: dict[str, DataFrame], growing: dict[str, DataFrame] | None = None) -> int:
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that it drops joins and unions with it."""
+    return spark.range(1).where(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def write_generation(
+    root: str,
+    touched: DataFrame,
+    by_decade: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
+    growing: dict[str, DataFrame] | None = None,
+    in_place: bool = False,
+) -> int:
     """Add one generation: ``by_decade`` tables replace the ``touched`` decades.
 
     ``touched`` lists the ``(corpus, decade)`` the generation replaces,
-    including ones left empty. ``growing`` tables are appended as they are.
+    including ones left empty. A table may be a function of the tables written before
+    it, which it gets as stored. ``growing`` tables are appended as they are.
+    ``in_place`` is for rows derived one by one from a table stored by decade: each task
+    has few decades already, so they are written without a shuffle.
     Everything becomes visible at once when the commit marker is written.
     Returns the new generation number.
     """
@@ -54,14 +69,14 @@ def write_generation(root: str, touched: DataFrame, by_decade: dict[str, DataFra
     done = committed_generations(spark, root)
     gen = (max(done) + 1) if done else 0
     attempt = uuid.uuid4().hex
+    written: dict[str, DataFrame] = {}
     for name, rows in by_decade.items():
+        rows = rows(written) if callable(rows) else rows
+        path = f"{root}/{name}/attempt={attempt}/gen={gen}"
         # Few files per decade; adaptive execution splits a decade that is large.
-        (
-            rows.hint("rebalance", *DECADE)
-            .write.mode("errorifexists")
-            .partitionBy(*DECADE)
-            .parquet(f"{root}/{name}/attempt={attempt}/gen={gen}")
-        )
+        dealt = rows if in_place else rows.hint("rebalance", *DECADE)
+        dealt.write.mode("errorifexists").partitionBy(*DECADE).parquet(path)
+        written[name] = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
     for name, rows in (growing or {}).items():
         writer = rows.write.mode("errorifexists")
         if "corpus" in rows.columns:
@@ -83,7 +98,7 @@ def read_current(spark: SparkSession, root: str, name: str, schema: T.StructType
     """Current rows of a by-decade table: per decade, the newest committed generation."""
     gens = committed_generations(spark, root)
     if not gens:
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     decade_schema = T.StructType([T.StructField("corpus", T.StringType()), T.StructField("decade", T.IntegerType())])
     touched = _with_gen(spark, root, "touched", decade_schema, gens)
     latest = touched.groupBy(*DECADE).agg(F.max("gen").alias("gen"))
@@ -96,7 +111,7 @@ def read_all(spark: SparkSession, root: str, name: str, schema: T.StructType) ->
     """All rows of a growing table over every committed generation."""
     gens = committed_generations(spark, root)
     if not gens:
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     return _with_gen(spark, root, name, schema, gens).select(*schema.fieldNames())
 
 
@@ -105,5 +120,5 @@ def touched_since(spark: SparkSession, root: str, after: int) -> DataFrame:
     gens = [g for g in committed_generations(spark, root) if g > after]
     schema = T.StructType([T.StructField("corpus", T.StringType()), T.StructField("decade", T.IntegerType())])
     if not gens:
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     return _with_gen(spark, root, "touched", schema, gens).select(*DECADE).distinct()
